@@ -330,3 +330,64 @@ SELECT source_file, line_no,
             WHEN price IS NULL OR price = '' THEN 'missing' ELSE 'malformed' END AS reason
 FROM listings
 """
+
+# --------------------------------------------------------------------------- typed load
+
+# Column types of the typed listings table, in export (file) order.
+LISTING_TYPES = {
+    "listing_id": "bigint", "name": "string", "host_id": "bigint", "host_name": "string",
+    "neighbourhood_group": "string", "neighbourhood": "string", "latitude": "double",
+    "longitude": "double", "room_type": "string", "price": "double", "minimum_nights": "int",
+    "number_of_reviews": "int", "last_review": "date", "reviews_per_month": "double",
+    "calculated_host_listings_count": "int", "availability_365": "int",
+    "source_file": "string", "line_no": "bigint", "scraped_at": "timestamp",
+}
+
+EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def real_date(c) -> F.Column:
+    """A ``YYYY-MM-DD`` text that names a real calendar day, as a date; else null."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(col.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+                  F.try_to_date(col, "yyyy-MM-dd"))
+
+
+def typed_listings(raw: DataFrame) -> DataFrame:
+    """Turn an all-text export frame into the typed listings table.
+
+    ``price`` follows the digit rule, ``last_review`` must be a real date, the
+    capture time is parsed from its ISO text; other numbers use ``try_cast`` so a
+    malformed field becomes null instead of failing the job.
+    """
+    out = []
+    for name, typ in LISTING_TYPES.items():
+        c = F.col(name)
+        if name == "price":
+            out.append(price_value(c).alias(name))
+        elif name == "last_review":
+            out.append(real_date(c).alias(name))
+        elif name == "scraped_at":
+            out.append(F.try_to_timestamp(c, F.lit(EXPORT_TIMESTAMP_FORMAT)).alias(name))
+        elif typ == "string":
+            out.append(c)
+        else:
+            out.append(c.try_cast(typ).alias(name))
+    return raw.select(*out)
+
+
+def typed_load_job(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
+    """Read export files (header line, quoted multi-line records) and store them typed."""
+    from lumenstat.sources.csv_files import read_with_header
+    typed = typed_listings(read_with_header(spark, export_path))
+    write_table(typed, output_dir)
+    return spark.read.parquet(output_dir)
+
+
+LISTING_TYPED_LOAD_SQL = """
+SELECT listing_id, source_file, line_no,
+       CASE WHEN regexp_full_match(price, '[0-9]+') THEN CAST(price AS DOUBLE) END AS price,
+       CASE WHEN regexp_full_match(last_review, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN try_cast(last_review AS DATE) END AS last_review
+FROM listings
+"""
