@@ -391,3 +391,73 @@ SELECT listing_id, source_file, line_no,
             THEN try_cast(last_review AS DATE) END AS last_review
 FROM listings
 """
+
+# --------------------------------------------------------------------------- stored state
+
+
+def export_files(listings: DataFrame) -> list[str]:
+    """The export files present in ``listings`` (file names only, one row each)."""
+    return sorted(r[0] for r in listings.select("source_file").distinct().collect())
+
+
+def merge_latest(spark: SparkSession, listings: DataFrame, state_root: str,
+                 files: list[str] | None = None) -> DataFrame:
+    """Merge export files one by one into the current-state table at ``state_root``.
+
+    Files already merged (also by an earlier, interrupted run) are skipped.
+    Returns the final state: the newest capture of every listing.
+    """
+    from lumenstat.operators.state_tables import CurrentStateTable
+    table = CurrentStateTable(spark, state_root, key="listing_id",
+                              order_cols=["scraped_at", "source_file", "line_no"],
+                              value_cols=["host_id", "price"])
+    for f in files if files is not None else export_files(listings):
+        table.merge(listings.where(F.col("source_file") == f))
+    return table.snapshot()
+
+
+def listing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest capture of each listing, built by merging the export files newest first
+    (so older files arrive late) and then merging the first file a second time."""
+    listings = tables.listings(spark, data_dir, ["listing_id", "host_id", "price", "scraped_at",
+                                                 "source_file", "line_no"])
+    files = export_files(listings)
+    order = list(reversed(files)) + files[:1]
+    state = merge_latest(spark, listings, work_dir(spark, "listing_latest"), order)
+    return state.select("listing_id", "host_id", "price", "scraped_at", "source_file", "line_no")
+
+
+LISTING_LATEST_SQL = """
+SELECT listing_id, host_id, price, timezone('UTC', scraped_at) AS scraped_at, source_file, line_no
+FROM (SELECT *, row_number() OVER (PARTITION BY listing_id
+                                   ORDER BY scraped_at DESC, source_file DESC, line_no DESC) AS rk
+      FROM listings)
+WHERE rk = 1
+"""
+
+
+def deliver_price_summaries(spark: SparkSession, listings: DataFrame, root: str,
+                            files: list[str]) -> DataFrame:
+    """Store per-file price summaries for each delivered file; return the pooled row."""
+    from lumenstat.operators.state_tables import FileSummaryTable
+    table = FileSummaryTable(spark, root)
+    priced = listings.select("source_file", "line_no", price_value("price").alias("value"))
+    for f in files:
+        table.deliver(priced.where(F.col("source_file") == f))
+    return table.pooled()
+
+
+def price_moments_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files delivered one at a time (the first one twice); pooled summary afterwards."""
+    listings = tables.listings(spark, data_dir, ["source_file", "line_no", "price"])
+    files = export_files(listings)
+    return deliver_price_summaries(spark, listings, work_dir(spark, "price_moments_incremental"),
+                                   files + files[:1])
+
+
+PRICE_MOMENTS_INCREMENTAL_SQL = """
+SELECT count(DISTINCT source_file) AS files, count(v) AS n, avg(v) AS mean, var_pop(v) AS var_pop
+FROM (SELECT DISTINCT source_file, line_no,
+             CASE WHEN regexp_full_match(price, '[0-9]+') THEN CAST(price AS DOUBLE) END AS v
+      FROM listings)
+"""
