@@ -281,7 +281,7 @@ def _audit_sql() -> str:
         if c in text:
             cond += f" OR {c} = ''"
         elif c in dbl:
-            cond += f" OR isnan({c})"
+            cond += f" OR lower(CAST({c} AS VARCHAR)) LIKE '%nan'"
         parts.append(f"SELECT '{c}' AS column_name, count(*) AS total_rows, "
                      f"CAST(count_if({cond}) AS BIGINT) AS missing FROM listings")
     return "\nUNION ALL\n".join(parts)

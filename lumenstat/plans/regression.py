@@ -93,16 +93,17 @@ SELECT f.row_id, f1, f2, f3, f4, f5, f6, f7, f8, f9, f10, t.target
 FROM (SELECT DISTINCT * FROM features) f JOIN (SELECT DISTINCT * FROM targets) t USING (row_id)
 """
 
+def sql_nan(c: str) -> str:
+    """NaN test in SQL that does not depend on column statistics: the text of NaN."""
+    return f"lower(CAST({c} AS VARCHAR)) LIKE '%nan'"
+
+
 _USABLE_SQL = """
 WITH usable AS (
   SELECT f.*, t.target
   FROM (SELECT DISTINCT * FROM features) f JOIN (SELECT DISTINCT * FROM targets) t USING (row_id)
-  WHERE t.target IS NOT NULL AND NOT isnan(t.target)
-    AND f1 IS NOT NULL AND NOT isnan(f1) AND f2 IS NOT NULL AND NOT isnan(f2)
-    AND f3 IS NOT NULL AND NOT isnan(f3) AND f4 IS NOT NULL AND NOT isnan(f4)
-    AND f5 IS NOT NULL AND NOT isnan(f5) AND f6 IS NOT NULL AND NOT isnan(f6)
-    AND f7 IS NOT NULL AND NOT isnan(f7) AND f8 IS NOT NULL AND NOT isnan(f8)
-    AND f9 IS NOT NULL AND NOT isnan(f9) AND f10 IS NOT NULL AND NOT isnan(f10)
+  WHERE t.target IS NOT NULL AND NOT """ + sql_nan("t.target") + "".join(
+    f"\n    AND {c} IS NOT NULL AND NOT {sql_nan(c)}" for c in FEATURES) + """
 )"""
 
 
@@ -253,7 +254,7 @@ def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINEAR_PREDICT_SQL = """
 SELECT row_id,
-       CASE WHEN """ + " OR ".join(f"{c} IS NULL OR isnan({c})" for c in FEATURES) + """
+       CASE WHEN """ + " OR ".join(f"{c} IS NULL OR {sql_nan(c)}" for c in FEATURES) + """
             THEN NULL
             ELSE 150 + """ + " + ".join(f"{j / 10} * f{j}" for j in range(1, 11)) + """ END AS prediction
 FROM (SELECT DISTINCT * FROM features)
@@ -320,7 +321,7 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_MOMENTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS feature, count(v) AS n, CAST(count_if(v IS NULL) AS BIGINT) AS missing, "
     f"avg(v) AS mean, var_pop(v) AS var_pop "
-    f"FROM (SELECT CASE WHEN NOT isnan({c}) THEN {c} END AS v FROM (SELECT DISTINCT * FROM features))"
+    f"FROM (SELECT CASE WHEN NOT {sql_nan(c)} THEN {c} END AS v FROM (SELECT DISTINCT * FROM features))"
     for c in FEATURES)
 
 
