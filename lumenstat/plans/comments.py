@@ -7,6 +7,8 @@ toxicity rates, and the cross-validated TF-IDF logistic-regression sweep.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -298,26 +300,21 @@ def cleaned_for_training(corpus: DataFrame) -> DataFrame:
     return clean_corpus(corpus).select("comment_id", "filtered", *LABELS)
 
 
-def label_cv_metrics(spark: SparkSession, cleaned: DataFrame, target: str,
-                     grid=clf.GRID) -> tuple[DataFrame, clf.CrossValidatorModel]:
-    model = clf.cross_validate(clf.labelled_rows(cleaned, target), grid)
-    return clf.grid_metrics(spark, model, target), model
-
-
-def sweep(spark: SparkSession, cleaned: DataFrame, labels=LABELS, grid=clf.GRID):
-    """Cross-validate every label on the same cleaned rows; returns metrics and models."""
+def sweep(spark: SparkSession, cleaned: DataFrame, labels=LABELS, grid=clf.GRID,
+          refit: bool = False):
+    """Cross-validate every label on the same cleaned rows; returns metrics and results."""
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    models = {t: clf.cross_validate(clf.labelled_rows(cleaned, t), grid) for t in labels}
-    rows = [row for t, model in models.items() for row in clf.grid_rows(model, t)]
+    results = clf.cross_validate_many({t: clf.labelled_rows(cleaned, t) for t in labels}, grid,
+                                      refit=refit)
+    rows = [row for t in labels for row in clf.grid_rows(results[t], t)]
     table = spark.createDataFrame(rows, "target string, num_features int, auc double")
-    return table, models
+    return table, results
 
 
 def toxicity_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated AUC of the TF-IDF classifier for ``toxic`` per bucket count."""
-    cleaned = cleaned_for_training(tables.comments(spark, data_dir))
-    metrics, _ = label_cv_metrics(spark, cleaned, "toxic")
-    return metrics.select("num_features", "auc")
+    table, _ = sweep(spark, cleaned_for_training(tables.comments(spark, data_dir)), ["toxic"])
+    return table.select("num_features", "auc")
 
 
 def multilabel_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,12 +345,12 @@ def read_metrics(spark: SparkSession, metrics_root: str, grid=clf.GRID) -> DataF
 
 def toxicity_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, the best bucket count by mean fold AUC; its refit is saved for scoring."""
-    _, models = sweep(spark, cleaned_for_training(tables.comments(spark, data_dir)))
+    _, results = sweep(spark, cleaned_for_training(tables.comments(spark, data_dir)), refit=True)
     root = work_dir(spark, "toxicity_best_model")
     rows = []
-    for t, model in models.items():
-        best, auc = clf.best_grid_point(model)
-        model.bestModel.write().overwrite().save(f"{root}/{t}")
+    for t, result in results.items():
+        best, auc = result.best()
+        result.best_model.write().overwrite().save(f"{root}/{t}")
         rows.append((t, best, auc))
     return spark.createDataFrame(rows, "target string, best_num_features int, auc double")
 
@@ -385,9 +382,12 @@ def toxicity_scoring_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     for t in LABELS:
         unlabelled = unlabelled & F.col(t).isNull()
     scored = clean_corpus(comments.where(unlabelled).select("comment_id", "comment_text"))
+    with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
+        futures = {t: pool.submit(clf.fit_classifier, clf.labelled_rows(cleaned, t),
+                                  NUM_FEATURES, "filtered", f"_{t}") for t in LABELS}
+        models = {t: f.result() for t, f in futures.items()}
     for t in LABELS:
-        model = clf.fit_classifier(clf.labelled_rows(cleaned, t), NUM_FEATURES, suffix=f"_{t}")
-        scored = model.transform(scored).withColumn(
+        scored = models[t].transform(scored).withColumn(
             f"p_{t}", clf.positive_probability(f"probability_{t}"))
     out = scored.select("comment_id", *[f"p_{t}" for t in LABELS])
     path = work_dir(spark, "toxicity_scoring_unlabeled")

@@ -28,21 +28,28 @@ def _corpus(spark, n=240, seed=5):
 
 def test_separable_label_reaches_auc_one(spark):
     model = clf.cross_validate(clf.labelled_rows(_corpus(spark), "toxic"), grid=[10, 50])
-    assert all(m == pytest.approx(1.0) for m in model.avgMetrics)
+    assert all(m == pytest.approx(1.0) for m in model.avg_metrics)
 
 
 def test_cv_mean_equals_explicit_fold_loop(spark):
     data = clf.labelled_rows(_corpus(spark), "obscene")
     model = clf.cross_validate(data, grid=[10, 50])
     folded = data.withColumn("fold", key_fold("comment_id", clf.FOLDS, clf.SEED)).cache()
-    for g, mean in zip([10, 50], model.avgMetrics):
+    for g, mean in zip([10, 50], model.avg_metrics):
         aucs = []
         for k in range(clf.FOLDS):
             fit = clf.fit_classifier(folded.where(F.col("fold") != k), g)
             aucs.append(clf.auc_evaluator().evaluate(fit.transform(folded.where(F.col("fold") == k))))
         assert mean == pytest.approx(sum(aucs) / len(aucs), rel=1e-9)
-    best, auc = clf.best_grid_point(model)
-    assert auc == max(model.avgMetrics) and best in (10, 50)
+    best, auc = model.best()
+    assert auc == max(model.avg_metrics) and best in (10, 50)
+
+
+def test_refit_uses_best_grid_value(spark):
+    data = clf.labelled_rows(_corpus(spark), "toxic")
+    result = clf.cross_validate(data, grid=[10, 50], refit=True)
+    tf = result.best_model.stages[0]
+    assert tf.getNumFeatures() == result.best()[0] == 10
 
 
 def test_sweep_rows_and_ranges(spark, small_dir):
