@@ -129,8 +129,14 @@ GROUP BY source_file
 
 
 def price_moments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pool the per-file summaries into one row; equals the one-pass statistics."""
-    return pool_moments(price_file_moments(spark, data_dir))
+    """Pool the per-file summaries into one row; equals the one-pass statistics.
+
+    The summary table (one row per file) is persisted so that the pooled mean
+    and the pooled variance read it, not the listings, twice.
+    """
+    from pyspark import StorageLevel
+    summary = price_file_moments(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return pool_moments(summary)
 
 
 PRICE_MOMENTS_MERGE_SQL = """
