@@ -374,3 +374,116 @@ UNPACK_FEATURES_SQL = _USABLE_SQL + """
 SELECT row_id, 10 AS width, [f1, f2, f3, f4, f5, f6, f7, f8, f9, f10] AS x, target AS label
 FROM usable
 """
+
+
+# --------------------------------------------------------------------------- SQL statements of the fits
+#
+# Gradient descent in SQL: the raw moments of the training rows in one CTE, then a
+# recursive CTE that carries (step, b, w1..w10) and applies
+#     b   <- b   - rate * (b + sum_k w_k mean(f_k) - mean(y))             (intercept)
+#     w_j <- w_j - rate * (b mean(f_j) + sum_k w_k mean(f_j f_k) - mean(f_j y))
+# for a fixed number of steps.
+
+
+def _moments_sql(source: str) -> str:
+    cols = [f"avg({a} * {b}) AS g_{a}_{b}" for i, a in enumerate(FEATURES) for b in FEATURES[i:]]
+    cols += [f"avg({a}) AS m_{a}" for a in FEATURES]
+    cols += [f"avg({a} * target) AS h_{a}" for a in FEATURES]
+    cols += ["avg(target) AS m_y", "count(*) AS n_rows"]
+    return f"SELECT {', '.join(cols)} FROM {source}"
+
+
+def _g(a: str, b: str) -> str:
+    i, j = FEATURES.index(a), FEATURES.index(b)
+    return f"g_{a}_{b}" if i <= j else f"g_{b}_{a}"
+
+
+def _gd_sql(source: str, steps: int, rate: float, intercept: bool, start: list[float]) -> str:
+    """Recursive CTE ``gd`` holding the state after ``steps`` steps, over rows ``source``."""
+    r = repr(float(rate))
+    b0 = "0.0::DOUBLE AS b"
+    w0 = ", ".join(f"{float(v)!r}::DOUBLE AS w_{c}" for c, v in zip(FEATURES, start))
+    if intercept:
+        b_next = f"b - {r} * (b + {' + '.join(f'w_{c} * m_{c}' for c in FEATURES)} - m_y)"
+    else:
+        b_next = "b"
+    w_next = []
+    for a in FEATURES:
+        grad = " + ".join(f"w_{c} * {_g(a, c)}" for c in FEATURES)
+        lead = f"b * m_{a} + " if intercept else ""
+        w_next.append(f"w_{a} - {r} * ({lead}{grad} - h_{a})")
+    return (f"mom AS MATERIALIZED ({_moments_sql(source)}),\n"
+            f"gd AS (SELECT 0 AS step, {b0}, {w0}\n"
+            f"       UNION ALL\n"
+            f"       SELECT step + 1, {b_next}, {', '.join(w_next)} FROM gd, mom "
+            f"WHERE step < {steps})")
+
+
+def _final(steps: int) -> str:
+    return f"fit AS (SELECT * FROM gd WHERE step = {steps})"
+
+
+def _score(prefix: str = "") -> str:
+    return "b + " + " + ".join(f"w_{c} * {prefix}{c}" for c in FEATURES)
+
+
+_TRAIN_SQL = """,
+train AS (SELECT * FROM usable QUALIFY row_number() OVER (ORDER BY row_id) <= floor(0.8 * count(*) OVER ())),
+test AS (SELECT * FROM usable WHERE row_id NOT IN (SELECT row_id FROM train))"""
+
+
+def _recursive(body: str) -> str:
+    return body.replace("WITH usable AS", "WITH RECURSIVE usable AS", 1)
+
+
+_ZEROS = [0.0] * len(FEATURES)
+
+GD_FIT_INTERCEPT_SQL = _recursive(
+    _USABLE_SQL + ",\n" + _gd_sql("usable", HOLDOUT_STEPS, 2 * HOLDOUT_RATE, True, _ZEROS)
+    + ",\n" + _final(HOLDOUT_STEPS) + "\n"
+    + "SELECT 'intercept' AS term, b AS value FROM fit\n"
+    + "".join(f"UNION ALL SELECT '{c}', w_{c} FROM fit\n" for c in FEATURES))
+
+PREDICTION_PREVIEW_SQL = _recursive(
+    _USABLE_SQL + ",\n" + _gd_sql("usable", HOLDOUT_STEPS, 2 * HOLDOUT_RATE, True, _ZEROS)
+    + ",\n" + _final(HOLDOUT_STEPS) + "\n"
+    + f"SELECT row_id, target, {_score('u.')} AS prediction FROM usable u, fit "
+    + "ORDER BY row_id LIMIT 20")
+
+MODEL_ROUNDTRIP_SQL = _recursive(
+    _USABLE_SQL + ",\n" + _gd_sql("usable", HOLDOUT_STEPS, 2 * HOLDOUT_RATE, True, _ZEROS)
+    + ",\n" + _final(HOLDOUT_STEPS) + "\n"
+    + f"SELECT row_id, {_score('u.')} AS prediction_saved, {_score('u.')} AS prediction_loaded "
+    + "FROM usable u, fit")
+
+HOLDOUT_REGRESSION_SQL = _recursive(
+    _USABLE_SQL + _TRAIN_SQL + ",\n"
+    + _gd_sql("train", HOLDOUT_STEPS, 2 * HOLDOUT_RATE, True, _ZEROS)
+    + ",\n" + _final(HOLDOUT_STEPS) + "\n"
+    + f"SELECT row_id, target, {_score('t.')} AS prediction FROM test t, fit")
+
+HOLDOUT_RMSE_SQL = _recursive(
+    _USABLE_SQL + _TRAIN_SQL + ",\n"
+    + _gd_sql("train", HOLDOUT_STEPS, 2 * HOLDOUT_RATE, True, _ZEROS)
+    + ",\n" + _final(HOLDOUT_STEPS) + "\n"
+    + "SELECT (SELECT count(*) FROM train) AS train_rows, (SELECT count(*) FROM test) AS test_rows, "
+    + f"(SELECT sqrt(avg(power(target - ({_score('t.')}), 2))) FROM test t, fit) AS rmse")
+
+
+def _estimator_start() -> list[float]:
+    return [float(v) for v in no_intercept_estimator().start_point(len(FEATURES))]
+
+
+def _no_intercept_sql(select: str) -> str:
+    return _recursive(
+        _USABLE_SQL + ",\n"
+        + _gd_sql("usable", ESTIMATOR_STEPS, ESTIMATOR_RATE, False, _estimator_start())
+        + ",\n" + _final(ESTIMATOR_STEPS) + "\n" + select)
+
+
+GD_FIT_SQL = _no_intercept_sql(
+    "SELECT 'f1' AS term, w_f1 AS value FROM fit\n"
+    + "".join(f"UNION ALL SELECT '{c}', w_{c} FROM fit\n" for c in FEATURES[1:]))
+
+GD_ESTIMATOR_JOB_SQL = _no_intercept_sql(
+    f"SELECT row_id, target, {_score('u.')} AS prediction FROM usable u, fit")
