@@ -26,11 +26,17 @@ def train_size(m: int, fraction: float) -> int:
     return int(Fraction(str(fraction)) * m)
 
 
-def kth_smallest_key(df: DataFrame, key: str, k: int, buckets: int = 1024) -> int | None:
+def key_range(df: DataFrame, key: str):
+    """``(lo, hi, n)`` of a key column in one pass."""
+    return df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
+
+
+def kth_smallest_key(df: DataFrame, key: str, k: int, buckets: int = 1024,
+                     stats=None) -> int | None:
     """The ``k``-th smallest value (1-based) of a unique integer key, or None if k < 1."""
     if k < 1:
         return None
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
+    stats = stats or key_range(df, key)
     if stats["n"] is None or stats["n"] < k:
         raise ValueError(f"asked for rank {k} of {stats['n']} keys")
     lo, hi, rank = int(stats["lo"]), int(stats["hi"]), k
@@ -58,8 +64,8 @@ def ordered_holdout(df: DataFrame, key: str, fraction: float = 0.8,
     ``key`` must be unique in ``df``.  The caller should persist ``df`` when it
     is expensive to recompute: the cut search scans it a few times.
     """
-    m = df.count()
-    cut = kth_smallest_key(df, key, train_size(m, fraction))
+    stats = key_range(df, key)
+    cut = kth_smallest_key(df, key, train_size(int(stats["n"]), fraction), stats=stats)
     is_train: Column = F.lit(False) if cut is None else (F.col(key) <= F.lit(cut))
     return df.withColumn(split_col, F.when(is_train, "train").otherwise("test"))
 

@@ -407,29 +407,31 @@ def export_files(listings: DataFrame) -> list[str]:
 
 
 def merge_latest(spark: SparkSession, listings: DataFrame, state_root: str,
-                 files: list[str] | None = None) -> DataFrame:
-    """Merge export files one by one into the current-state table at ``state_root``.
+                 deliveries: list[list[str]] | None = None) -> DataFrame:
+    """Merge deliveries of export files into the current-state table at ``state_root``.
 
-    Files already merged (also by an earlier, interrupted run) are skipped.
-    Returns the final state: the newest capture of every listing.
+    Each delivery (a list of files) is merged in one job, which rewrites the
+    state once however many files it holds; by default everything present is
+    one delivery.  Files already merged (also by an earlier, interrupted run)
+    are skipped.  Returns the final state: the newest capture of every listing.
     """
     from lumenstat.operators.state_tables import CurrentStateTable
     table = CurrentStateTable(spark, state_root, key="listing_id",
                               order_cols=["scraped_at", "source_file", "line_no"],
                               value_cols=["host_id", "price"])
-    for f in files if files is not None else export_files(listings):
-        table.merge(listings.where(F.col("source_file") == f))
+    for files in deliveries if deliveries is not None else [export_files(listings)]:
+        table.merge(listings.where(F.col("source_file").isin(files)))
     return table.snapshot()
 
 
 def listing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest capture of each listing, built by merging the export files newest first
-    (so older files arrive late) and then merging the first file a second time."""
+    """Newest capture of each listing.  The export files arrive newest first, one
+    delivery each (so older lines arrive late), then the first delivery comes again."""
     listings = tables.listings(spark, data_dir, ["listing_id", "host_id", "price", "scraped_at",
                                                  "source_file", "line_no"])
     files = export_files(listings)
-    order = list(reversed(files)) + files[:1]
-    state = merge_latest(spark, listings, work_dir(spark, "listing_latest"), order)
+    deliveries = [[f] for f in reversed(files)] + [[files[-1]]]
+    state = merge_latest(spark, listings, work_dir(spark, "listing_latest"), deliveries)
     return state.select("listing_id", "host_id", "price", "scraped_at", "source_file", "line_no")
 
 

@@ -37,7 +37,9 @@ def _expected(df):
 def test_current_state_any_order_and_idempotent(spark, scratch):
     df = _rows(spark)
     expected = rows_of(_expected(df).collect())
-    for k, order in enumerate([["f1", "f2", "f3"], ["f3", "f2", "f1"], ["f2", "f3", "f1", "f2"]]):
+    orders = [[["f1"], ["f2"], ["f3"]], [["f3"], ["f2"], ["f1"]], [["f2", "f3"], ["f1", "f2"]],
+              None]
+    for k, order in enumerate(orders):
         state = L.merge_latest(spark, df, f"{scratch}/s{k}", order)
         assert rows_of(state.select(*df.columns).collect()) == expected
 
