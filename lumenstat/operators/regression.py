@@ -72,6 +72,12 @@ class SecondMoments:
     mean_y: float
     cov_xx: np.ndarray
     cov_xy: np.ndarray
+    var_y: float = 0.0
+
+    @property
+    def mean_y2(self) -> float:
+        """``mean(y^2)``."""
+        return self.var_y + self.mean_y ** 2
 
     def gram(self, intercept: bool) -> tuple[np.ndarray, np.ndarray]:
         """``G = mean(x' x'^T)`` and ``h = mean(x' y)``, with ``x' = [x; 1]`` for an intercept."""
@@ -93,7 +99,7 @@ def second_moments(xs: list[Column], y: Column, df: DataFrame,
     with a clear error; the check is part of the same pass.
     """
     d = len(xs)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"), F.var_pop(y).alias("vy")]
     aggs += [F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)]
     aggs += [F.covar_pop(xs[i], y).alias(f"cy{i}") for i in range(d)]
     aggs += [F.covar_pop(xs[i], xs[j]).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]
@@ -114,7 +120,7 @@ def second_moments(xs: list[Column], y: Column, df: DataFrame,
     return SecondMoments(
         n=int(r["n"]), mean_x=np.array([r[f"m{i}"] for i in range(d)], dtype=float),
         mean_y=float(r["my"]), cov_xx=cov,
-        cov_xy=np.array([r[f"cy{i}"] for i in range(d)], dtype=float))
+        cov_xy=np.array([r[f"cy{i}"] for i in range(d)], dtype=float), var_y=float(r["vy"]))
 
 
 def descend(g: np.ndarray, h: np.ndarray, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
@@ -127,6 +133,23 @@ def descend(g: np.ndarray, h: np.ndarray, start: np.ndarray, steps: int, rate: f
     return theta
 
 
+def loss_trace(m: SecondMoments, steps: int, rate: float, intercept: bool,
+               start: np.ndarray) -> list[float]:
+    """Mean squared error after each of ``0..steps`` descent steps.
+
+    ``mse(theta) = theta' G theta - 2 theta' h + mean(y^2)``, so the whole trace
+    comes from the same moments as the fit.
+    """
+    g, h = m.gram(intercept)
+    theta = start.astype(float).copy()
+    out = []
+    for step in range(steps + 1):
+        out.append(float(theta @ g @ theta - 2 * theta @ h + m.mean_y2))
+        if step < steps:
+            theta -= rate * (g @ theta - h)
+    return out
+
+
 def least_squares(m: SecondMoments, intercept: bool = True) -> tuple[np.ndarray, float]:
     """The exact minimiser of the squared loss from the same moments."""
     if intercept:

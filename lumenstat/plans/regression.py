@@ -18,7 +18,7 @@ from lumenstat.functions.linear import any_missing, linear_score
 from lumenstat.operators.pairing import one_per_key, pair_by_key
 from lumenstat.operators.regression import (GradientDescentRegression,
                                             GradientDescentRegressionModel, least_squares,
-                                            second_moments)
+                                            loss_trace, second_moments)
 from lumenstat.operators.splits import ordered_holdout
 from lumenstat.session import work_dir
 from lumenstat.sources import tables
@@ -222,6 +222,19 @@ def least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(spark, model, with_intercept=True)
 
 
+def gd_loss_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training MSE after every step (0..1001) of the with-intercept fit on all usable rows.
+
+    Shows whether the fixed step count and rate have converged; computed from
+    the same single aggregation as the fit.
+    """
+    import numpy as np
+    usable = usable_rows(spark, data_dir)
+    m = second_moments([F.col(c) for c in FEATURES], F.col("target"), usable)
+    trace = loss_trace(m, HOLDOUT_STEPS, 2 * HOLDOUT_RATE, True, np.zeros(len(FEATURES) + 1))
+    return spark.createDataFrame(list(enumerate(trace)), "step int, mse double")
+
+
 MEAN_GRADIENT_WEIGHTS = [0.1] * 10
 MEAN_GRADIENT_INTERCEPT = 100.0
 
@@ -389,7 +402,7 @@ def _moments_sql(source: str) -> str:
     cols = [f"avg({a} * {b}) AS g_{a}_{b}" for i, a in enumerate(FEATURES) for b in FEATURES[i:]]
     cols += [f"avg({a}) AS m_{a}" for a in FEATURES]
     cols += [f"avg({a} * target) AS h_{a}" for a in FEATURES]
-    cols += ["avg(target) AS m_y", "count(*) AS n_rows"]
+    cols += ["avg(target) AS m_y", "avg(target * target) AS m_yy", "count(*) AS n_rows"]
     return f"SELECT {', '.join(cols)} FROM {source}"
 
 
@@ -487,3 +500,15 @@ GD_FIT_SQL = _no_intercept_sql(
 
 GD_ESTIMATOR_JOB_SQL = _no_intercept_sql(
     f"SELECT row_id, target, {_score('u.')} AS prediction FROM usable u, fit")
+
+
+def _mse_sql() -> str:
+    quad = " + ".join(f"w_{a} * w_{b} * {_g(a, b)}" for a in FEATURES for b in FEATURES)
+    lin = " + ".join(f"w_{a} * m_{a}" for a in FEATURES)
+    cross = " + ".join(f"w_{a} * h_{a}" for a in FEATURES)
+    return f"{quad} + 2 * b * ({lin}) + b * b - 2 * ({cross} + b * m_y) + m_yy"
+
+
+GD_LOSS_TRACE_SQL = _recursive(
+    _USABLE_SQL + ",\n" + _gd_sql("usable", HOLDOUT_STEPS, 2 * HOLDOUT_RATE, True, _ZEROS) + "\n"
+    + f"SELECT CAST(step AS INTEGER) AS step, {_mse_sql()} AS mse FROM gd, mom")

@@ -55,6 +55,7 @@ GD_CASES = [
     (regression.prediction_preview, regression.PREDICTION_PREVIEW_SQL),
     (regression.model_roundtrip, regression.MODEL_ROUNDTRIP_SQL),
     (regression.holdout_rmse, regression.HOLDOUT_RMSE_SQL),
+    (regression.gd_loss_trace, regression.GD_LOSS_TRACE_SQL),
 ]
 
 
