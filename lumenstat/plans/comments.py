@@ -303,7 +303,7 @@ def cleaned_for_training(corpus: DataFrame) -> DataFrame:
 def sweep(spark: SparkSession, cleaned: DataFrame, labels=LABELS, grid=clf.GRID,
           refit: bool = False):
     """Cross-validate every label on the same cleaned rows; returns metrics and results."""
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = clf.sized_for_fitting(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
     results = clf.cross_validate_many({t: clf.labelled_rows(cleaned, t) for t in labels}, grid,
                                       refit=refit)
     rows = [row for t in labels for row in clf.grid_rows(results[t], t)]
@@ -377,7 +377,8 @@ def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scoring_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score not-yet-labelled comments with one classifier per label; stored as a table."""
     comments = tables.comments(spark, data_dir)
-    cleaned = cleaned_for_training(comments).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = clf.sized_for_fitting(cleaned_for_training(comments)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     unlabelled = F.lit(True)
     for t in LABELS:
         unlabelled = unlabelled & F.col(t).isNull()
