@@ -1,7 +1,7 @@
 """Result sinks.
 
 A summary sink replaces whatever an earlier run left in its folder
-(``mode("overwrite")``), the same contract as deleting the output folder before
+(``mode("overwrite")``), the same effect as deleting the output folder before
 a batch job.  Tables that later jobs read back are written as Parquet.
 """
 

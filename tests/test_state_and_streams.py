@@ -17,6 +17,7 @@ def _t(day, hour=0):
 
 
 def _rows(spark):
+    # Made-up export lines for three files.
     rows = [
         (1, 10, "100", _t(1), "f1", 2), (2, 10, "50", _t(1), "f1", 3),
         (1, 10, "120", _t(5), "f2", 2), (3, 11, "70", _t(5), "f2", 3),
