@@ -350,7 +350,7 @@ def toxicity_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for t, result in results.items():
         best, auc = result.best()
-        result.best_model.write().overwrite().save(f"{root}/{t}")
+        result.best_model.write().save(f"{root}/{t}")
         rows.append((t, best, auc))
     return spark.createDataFrame(rows, "target string, best_num_features int, auc double")
 

@@ -200,7 +200,7 @@ def gd_estimator_job(spark: SparkSession, data_dir: str, model_dir: str | None =
     usable = usable_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     model = estimator_pipeline().fit(usable)
     if model_dir is not None:
-        model.write().overwrite().save(model_dir)
+        model.write().save(model_dir)
     scored = model.transform(usable).select(KEY, "target", "prediction")
     return scored, scored.orderBy(KEY).limit(20)
 
@@ -298,7 +298,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = with_vector(usable_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     model = holdout_estimator().fit(usable)
     path = work_dir(spark, "model_roundtrip")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = GradientDescentRegressionModel.load(path)
     saved_scored = model.copy().setPredictionCol("prediction_saved").transform(usable)
     both = loaded.setPredictionCol("prediction_loaded").transform(saved_scored)

@@ -61,7 +61,7 @@ def read_headerless(spark: SparkSession, path: str, schema: StructType) -> DataF
             .schema(schema).csv(path))
 
 
-def write_text(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
+def write_text(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
                partition_by: list[str] | None = None) -> None:
     """Write ``df`` as CSV so that text reads back exactly (see module doc)."""
     w = (df.write.mode(mode)

@@ -1,8 +1,10 @@
 """Result sinks.
 
-A summary sink replaces whatever an earlier run left in its folder
-(``mode("overwrite")``), the same effect as deleting the output folder before
-a batch job.  Tables that later jobs read back are written as Parquet.
+A summary sink replaces whatever an earlier run of the same job left in its
+folder (``mode("overwrite")``): re-running a batch job must not leave two
+summaries behind.  Every other writer refuses to write into an existing folder,
+so no earlier output is ever removed by accident.  Tables that later jobs read
+back are written as Parquet.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ def write_summary(df: DataFrame, path: str) -> None:
     write_text(df.coalesce(1), path, header=True, mode="overwrite")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write a Parquet table."""
     w = df.write.mode(mode)

@@ -134,3 +134,19 @@ def test_stream_page_counts_equal_batch(spark, small_dir, scratch):
                                       F.count_if(F.col("toxic").isin("0", "1")).alias("labelled"),
                                       F.count_if(F.col("toxic") == "1").alias("toxic"))
     assert rows_of(got.collect()) == rows_of(batch.collect())
+
+
+def test_unfinished_commit_is_ignored(spark, scratch):
+    df = _rows(spark)
+    root = f"{scratch}/u"
+    table = CurrentStateTable(spark, root, "listing_id", ["scraped_at", "source_file", "line_no"],
+                              ["host_id", "price"])
+    table.merge(df.where("source_file = 'f1'"))
+    # Imitate a run that stopped while writing the next version's commit record.
+    spark.createDataFrame([("f1",)], "file string").write.parquet(f"{root}/commits/version=2")
+    import os
+    os.remove(f"{root}/commits/version=2/_SUCCESS")
+    assert table.latest_version() == 1
+    table.merge(df)
+    assert table.latest_version() == 2
+    assert table.merged_files() == {"f1", "f2", "f3"}
