@@ -30,7 +30,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (HasFeaturesCol, HasLabelCol, HasMaxIter,
@@ -123,6 +123,39 @@ def second_moments(xs: list[Column], y: Column, df: DataFrame,
         cov_xy=np.array([r[f"cy{i}"] for i in range(d)], dtype=float), var_y=float(r["vy"]))
 
 
+# Above this width the d(d+1)/2 covar_pop expressions of one aggregation get too
+# many; wide vectors use MLlib's distributed correlation matrix instead.
+WIDE = 24
+
+
+def second_moments_wide(df: DataFrame, vector_col: str, label: str) -> SecondMoments:
+    """Second moments of a wide ``vector_col`` and ``label`` from Spark ML statistics.
+
+    ``[x, y]`` is assembled into one vector; ``Summarizer`` gives count, means and
+    variances, ``Correlation`` the Pearson matrix (a distributed Gramian of the
+    centred rows), and ``cov = corr * std_i * std_j`` rescaled to the population
+    divisor.  Constant columns have no correlation; their covariances are 0.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation, Summarizer
+    joined = VectorAssembler(inputCols=[vector_col, label], outputCol="__xy",
+                             handleInvalid="error").transform(df).select("__xy")
+    stats = joined.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("__xy"))
+                          .alias("s")).first()["s"]
+    n = int(stats["count"])
+    if n == 0:
+        raise ValueError("cannot fit on an empty dataset")
+    mean = stats["mean"].toArray()
+    var = stats["variance"].toArray() * ((n - 1) / n if n > 1 else 0.0)
+    corr = Correlation.corr(joined, "__xy", "pearson").first()[0].toArray()
+    std = np.sqrt(var)
+    cov = np.nan_to_num(corr) * np.outer(std, std)
+    np.fill_diagonal(cov, var)
+    d = len(mean) - 1
+    return SecondMoments(n=n, mean_x=mean[:d], mean_y=float(mean[d]), cov_xx=cov[:d, :d],
+                         cov_xy=cov[:d, d], var_y=float(var[d]))
+
+
 def descend(g: np.ndarray, h: np.ndarray, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
     """``steps`` full-batch steps ``theta <- theta - rate * (G theta - h)``."""
     theta = start.astype(float).copy()
@@ -226,8 +259,16 @@ class GradientDescentRegression(Estimator, _GDParams, DefaultParamsReadable, Def
         arr = as_array(dataset, fc)
         rows = dataset.select(arr.alias("__x"), F.col(self.getLabelCol()).cast("double").alias("__y"))
         x = F.col("__x")
-        xs = [F.when(F.size(x) == d, x.getItem(j)) for j in range(d)]
-        m = second_moments(xs, F.col("__y"), rows, invalid=F.size(x) != d)
+        if d > WIDE:
+            bad = rows.where((F.size(x) != d) | F.col("__y").isNull() | F.isnan("__y")
+                             | F.exists(x, lambda v: v.isNull() | F.isnan(v))).limit(1).count()
+            if bad:
+                raise ValueError("rows have a null or NaN value or a vector of the wrong width")
+            vec = rows.select(array_to_vector(x).alias("__v"), "__y")
+            m = second_moments_wide(vec, "__v", "__y")
+        else:
+            xs = [F.when(F.size(x) == d, x.getItem(j)) for j in range(d)]
+            m = second_moments(xs, F.col("__y"), rows, invalid=F.size(x) != d)
         intercept = self.getFitIntercept()
         g, h = m.gram(intercept)
         factor = {"mse": 2.0, "half_mse": 1.0}[self.getLoss()]
