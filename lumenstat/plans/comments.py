@@ -329,7 +329,7 @@ def toxicity_sweep_job(spark: SparkSession, corpus_path: str, metrics_root: str)
     Metrics land in ``metrics_root/target=<label>/`` as CSV with a header
     (``num_features, auc``).
     """
-    corpus = read_with_header(spark, corpus_path)
+    corpus = read_with_header(spark, corpus_path, spread=False)
     table, _ = sweep(spark, cleaned_for_training(corpus))
     write_text(table.repartition("target"), metrics_root, header=True, partition_by=["target"])
     return table
@@ -358,7 +358,8 @@ def toxicity_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_classifier_model(spark: SparkSession, data_dir: str, target: str = "toxic",
                               num_features: int = NUM_FEATURES) -> PipelineModel:
     cleaned = cleaned_for_training(tables.comments(spark, data_dir))
-    return clf.fit_classifier(clf.labelled_rows(cleaned, target), num_features)
+    rows = clf.sized_for_fitting(clf.labelled_rows(cleaned, target))
+    return clf.fit_classifier(rows.persist(StorageLevel.MEMORY_AND_DISK), num_features)
 
 
 def score_comments(model: PipelineModel, comments: DataFrame, keep: list[str]) -> DataFrame:

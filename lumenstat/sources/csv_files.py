@@ -43,16 +43,19 @@ def read_positional(spark: SparkSession, path: str, partitions: int | None = Non
 
 
 def read_with_header(spark: SparkSession, path: str, schema: StructType | None = None,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, spread: bool = True) -> DataFrame:
     """Quote-aware read of files whose first line names the fields.
 
     Without a schema every column is text; with one, fields are parsed to it.
+    With ``spread=False`` the rows stay in the per-file scan partitions (for a
+    caller that repartitions anyway).
     """
     reader = spark.read.options(header=True, multiLine=True, nullValue=NEVER_TEXT,
                                 mode="PERMISSIVE", **_QUOTING)
     if schema is not None:
         reader = reader.schema(schema)
-    return _spread(spark, reader.csv(path), partitions)
+    df = reader.csv(path)
+    return _spread(spark, df, partitions) if spread else df
 
 
 def read_headerless(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

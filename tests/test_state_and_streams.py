@@ -150,3 +150,19 @@ def test_unfinished_commit_is_ignored(spark, scratch):
     table.merge(df)
     assert table.latest_version() == 2
     assert table.merged_files() == {"f1", "f2", "f3"}
+
+
+def test_stream_comment_scoring_equals_batch(spark, small_dir, scratch):
+    from lumenstat.plans import comments as C
+    model_dir = f"{scratch}/model"
+    C.toxicity_classifier_model(spark, small_dir).write().save(model_dir)
+    from pyspark.ml import PipelineModel
+    src, sink, ckpt = f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ckpt"
+    df = tables.comments(spark, small_dir, ["comment_id", "comment_text", "posted_at"])
+    parts = _chunks(spark, df, scratch, 2)
+    _release(parts[0], src, 0)
+    jobs.stream_comment_scoring(spark, model_dir, src, sink, ckpt)
+    _release(parts[1], src, 1)
+    got = jobs.stream_comment_scoring(spark, model_dir, src, sink, ckpt)
+    batch = C.score_comments(PipelineModel.load(model_dir), df, ["comment_id", "posted_at"])
+    assert rows_of(got.collect()) == rows_of(batch.collect())
