@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenstat.functions.linear import any_missing, linear_score
+from lumenstat.operators.metrics import rmse
 from lumenstat.operators.pairing import one_per_key, pair_by_key
 from lumenstat.operators.regression import (GradientDescentRegression,
                                             GradientDescentRegressionModel, least_squares,
@@ -141,9 +142,7 @@ def holdout_regression_job(usable: DataFrame, output_dir: str | None = None):
     report = split.groupBy().agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"))
-    rmse = predictions.agg(
-        F.sqrt(F.avg(F.pow(F.col("target") - F.col("prediction"), 2))).alias("rmse"))
-    return predictions, _report(report, rmse)
+    return predictions, _report(report, rmse(predictions, "target", "prediction"))
 
 
 def _report(counts: DataFrame, rmse: DataFrame) -> DataFrame:

@@ -43,10 +43,13 @@ def read_positional(spark: SparkSession, path: str, partitions: int | None = Non
 
 
 def read_with_header(spark: SparkSession, path: str, schema: StructType | None = None,
-                     partitions: int | None = None, spread: bool = True) -> DataFrame:
+                     partitions: int | None = None, spread: bool = True,
+                     infer_types: bool = False) -> DataFrame:
     """Quote-aware read of files whose first line names the fields.
 
-    Without a schema every column is text; with one, fields are parsed to it.
+    Without a schema every column is text; with one, fields are parsed to it;
+    with ``infer_types`` Spark samples the files to pick column types (an extra
+    pass, meant for exploration rather than production jobs).
     With ``spread=False`` the rows stay in the per-file scan partitions (for a
     caller that repartitions anyway).
     """
@@ -54,6 +57,8 @@ def read_with_header(spark: SparkSession, path: str, schema: StructType | None =
                                 mode="PERMISSIVE", **_QUOTING)
     if schema is not None:
         reader = reader.schema(schema)
+    elif infer_types:
+        reader = reader.option("inferSchema", True)
     df = reader.csv(path)
     return _spread(spark, df, partitions) if spread else df
 

@@ -26,11 +26,13 @@ def test_one_and_two_steps_by_hand(spark):
 
 
 def test_predict_and_rmse_fixture(spark):
+    from lumenstat.operators.metrics import rmse
     model = GradientDescentRegressionModel(coefficients=[1.3], intercept=0.8)
-    out = model.transform(_two_rows(spark)).orderBy("label").collect()
+    scored = model.transform(_two_rows(spark))
+    out = scored.orderBy("label").collect()
     assert [r.prediction for r in out] == pytest.approx([2.1, 3.4])
-    rmse = np.sqrt(np.mean([(3 - 2.1) ** 2, (5 - 3.4) ** 2]))
-    assert rmse == pytest.approx(1.298075498574717)
+    assert rmse(scored, "label").first().rmse == pytest.approx(1.298075498574717)
+    assert rmse(scored.where("label > 10"), "label").first().rmse is None
 
 
 def test_bad_inputs_fail_clearly(spark):
