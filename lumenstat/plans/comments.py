@@ -33,6 +33,11 @@ def _comments(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return tables.comments(spark, data_dir, list(cols))
 
 
+def _text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Comment columns for per-row text work, spread over the cores."""
+    return tables.spread_narrow_scan(_comments(spark, data_dir, *cols))
+
+
 def _long_labels(df: DataFrame, *extra: str) -> DataFrame:
     """One row per (comment row, label): ``(extra..., target, value)``."""
     pairs = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("value")) for t in LABELS])
@@ -78,7 +83,7 @@ FROM (SELECT comment_id, {tokens_sql('comment_text')} AS words FROM comments)
 
 
 def _counts(spark: SparkSession, data_dir: str, num_features: int) -> DataFrame:
-    cleaned = clean_corpus(_comments(spark, data_dir, "comment_id", "comment_text"))
+    cleaned = clean_corpus(_text(spark, data_dir, "comment_id", "comment_text"))
     return term_counts(cleaned, num_features, "filtered", "raw_features")
 
 
@@ -297,6 +302,7 @@ FROM comments
 
 def cleaned_for_training(corpus: DataFrame) -> DataFrame:
     """Clean the corpus once; keep only what the classifiers read."""
+    corpus = tables.spread_narrow_scan(corpus.select("comment_id", "comment_text", *LABELS))
     return clean_corpus(corpus).select("comment_id", "filtered", *LABELS)
 
 
@@ -371,7 +377,7 @@ def score_comments(model: PipelineModel, comments: DataFrame, keep: list[str]) -
 def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the ``toxic`` classifier (200 buckets) and score every comment row."""
     model = toxicity_classifier_model(spark, data_dir)
-    return score_comments(model, _comments(spark, data_dir, "comment_id", "comment_text"),
+    return score_comments(model, _text(spark, data_dir, "comment_id", "comment_text"),
                           ["comment_id"])
 
 
