@@ -309,9 +309,10 @@ def cleaned_for_training(corpus: DataFrame) -> DataFrame:
 def sweep(spark: SparkSession, cleaned: DataFrame, labels=LABELS, grid=clf.GRID,
           refit: bool = False):
     """Cross-validate every label on the same cleaned rows; returns metrics and results."""
-    cleaned = clf.sized_for_fitting(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = clf.with_hashed_counts(clf.sized_for_fitting(cleaned), grid)
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     results = clf.cross_validate_many({t: clf.labelled_rows(cleaned, t) for t in labels}, grid,
-                                      refit=refit)
+                                      refit=refit, prehashed=True)
     rows = [row for t in labels for row in clf.grid_rows(results[t], t)]
     table = spark.createDataFrame(rows, "target string, num_features int, auc double")
     return table, results

@@ -81,3 +81,10 @@ def test_metrics_written_and_read_back(spark, scratch):
     wide = {r.target: r for r in C.read_metrics(spark, f"{scratch}/m", grid=[10, 50]).collect()}
     for r in table.collect():
         assert getattr(wide[r.target], f"auc_{r.num_features}") == r.auc
+
+
+def test_prehashed_folds_give_the_same_auc(spark):
+    data = clf.with_hashed_counts(clf.labelled_rows(_corpus(spark), "obscene"), [10, 50]).cache()
+    plain = clf.cross_validate_many({"x": data}, grid=[10, 50])["x"]
+    hashed = clf.cross_validate_many({"x": data}, grid=[10, 50], prehashed=True)["x"]
+    assert plain.fold_metrics == hashed.fold_metrics
