@@ -88,3 +88,26 @@ def test_prehashed_folds_give_the_same_auc(spark):
     plain = clf.cross_validate_many({"x": data}, grid=[10, 50])["x"]
     hashed = clf.cross_validate_many({"x": data}, grid=[10, 50], prehashed=True)["x"]
     assert plain.fold_metrics == hashed.fold_metrics
+
+
+def test_best_model_agrees_with_sweep(spark):
+    cleaned = _corpus(spark).select("comment_id", "filtered", *C.LABELS)
+    table, results = C.sweep(spark, cleaned, labels=["toxic", "obscene"], grid=[10, 50],
+                             refit=True)
+    rows = table.collect()
+    for t, result in results.items():
+        best, auc = result.best()
+        top = max((r for r in rows if r.target == t), key=lambda r: (r.auc, -r.num_features))
+        assert (best, auc) == (top.num_features, top.auc)
+        assert result.best_model.stages[0].getNumFeatures() == best
+
+
+def test_unlabelled_scoring_covers_unlabelled_rows(spark, odd_dir):
+    from lumenstat.sources import tables
+    comments = tables.comments(spark, odd_dir)
+    unlabelled = comments.where(" AND ".join(f"{t} IS NULL" for t in C.LABELS)).count()
+    out = C.toxicity_scoring_unlabeled(spark, odd_dir)
+    assert out.count() == unlabelled
+    for t in C.LABELS:
+        r = out.agg(F.min(f"p_{t}").alias("lo"), F.max(f"p_{t}").alias("hi")).first()
+        assert 0.0 <= r.lo <= r.hi <= 1.0

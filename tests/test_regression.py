@@ -193,3 +193,13 @@ def test_widest_narrow_path_fits(spark):
     for _ in range(20):
         theta -= 0.02 * (xi.T @ (xi @ theta - y)) / len(x)
     assert model.getCoefficients() == pytest.approx(list(theta[:d]), rel=1e-8, abs=1e-10)
+
+
+def test_estimator_job_reaches_no_intercept_least_squares(spark, small_dir):
+    rows, x, y = _usable_numpy(spark, small_dir)
+    w = np.linalg.lstsq(x, y, rcond=None)[0]
+    expected = {r.row_id: float(p) for r, p in zip(rows, x @ w)}
+    scored, _ = R.gd_estimator_job(spark, small_dir)
+    got = {r.row_id: r.prediction for r in scored.collect()}
+    assert set(got) == set(expected)
+    assert all(abs(got[k] - expected[k]) <= 1e-3 * max(1.0, abs(expected[k])) for k in got)

@@ -141,3 +141,15 @@ def test_csv_roundtrip_keeps_text(spark, scratch):
     write_text(df.select(F.col("id").cast("string").alias("id"), "t"), f"{scratch}/c")
     back = {int(r.id): r.t for r in read_with_header(spark, f"{scratch}/c").collect()}
     assert back == dict(enumerate(vals))
+
+
+def test_bucket_in_every_document_weighs_zero(spark):
+    from pyspark.ml.feature import IDF
+    # Made-up documents: every one contains "shared".
+    docs = [(f"{i:016x}", ["shared", w]) for i, w in enumerate(["alpha", "beta", "gamma"])]
+    df = term_counts(spark.createDataFrame(docs, "comment_id string, filtered array<string>"), 200)
+    weighted = IDF(inputCol="raw_features", outputCol="features").fit(df).transform(df)
+    long = nonzero_entries(weighted, ["comment_id"], "raw_features", "features", "weight").collect()
+    shared = bucket("shared", 200)
+    assert {r.weight for r in long if r.bucket == shared} == {0.0}
+    assert all(r.weight > 0 for r in long if r.bucket != shared)
