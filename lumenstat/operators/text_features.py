@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 def hashing_tf(num_features: int, input_col: str = "filtered",
                output_col: str = "raw_features") -> HashingTF:
+    """Hashed term counts of a token column."""
     return HashingTF(inputCol=input_col, outputCol=output_col, numFeatures=num_features)
 
 
 def idf(input_col: str = "raw_features", output_col: str = "features") -> IDF:
+    """Inverse document frequency weighting of a count vector column."""
     return IDF(inputCol=input_col, outputCol=output_col)
 
 

@@ -364,6 +364,7 @@ def toxicity_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_classifier_model(spark: SparkSession, data_dir: str, target: str = "toxic",
                               num_features: int = NUM_FEATURES) -> PipelineModel:
+    """Fit the TF-IDF classifier of ``target`` on all its labelled comment rows."""
     cleaned = cleaned_for_training(tables.comments(spark, data_dir))
     rows = clf.sized_for_fitting(clf.labelled_rows(cleaned, target))
     return clf.fit_classifier(rows.persist(StorageLevel.MEMORY_AND_DISK), num_features)

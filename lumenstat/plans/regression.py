@@ -52,20 +52,24 @@ def usable_from(features: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable rows of the ``features`` and ``targets`` tables under ``data_dir``."""
     return usable_from(tables.features(spark, data_dir), tables.targets(spark, data_dir))
 
 
 def with_vector(df: DataFrame) -> DataFrame:
+    """Add ``features = [f1..f10]`` as an array column."""
     return df.withColumn("features", F.array(*[F.col(c) for c in FEATURES]))
 
 
 def holdout_estimator() -> GradientDescentRegression:
+    """The batch job's estimator: zero start, 1001 steps of 0.01 on the MSE, with intercept."""
     return GradientDescentRegression(featuresCol="features", labelCol="target",
                                      maxIter=HOLDOUT_STEPS, stepSize=HOLDOUT_RATE,
                                      fitIntercept=True, loss="mse", init="zeros")
 
 
 def no_intercept_estimator() -> GradientDescentRegression:
+    """The estimator job's estimator: seeded start, 100001 steps of 0.001 on half the MSE."""
     return GradientDescentRegression(featuresCol="features", labelCol="target",
                                      maxIter=ESTIMATOR_STEPS, stepSize=ESTIMATOR_RATE,
                                      fitIntercept=False, loss="half_mse", init="uniform",
@@ -74,6 +78,7 @@ def no_intercept_estimator() -> GradientDescentRegression:
 
 def coefficient_table(spark: SparkSession, model: GradientDescentRegressionModel,
                       with_intercept: bool, value_col: str = "value") -> DataFrame:
+    """``(term, value)`` rows of a fitted model: intercept first (optional), then f1..f10."""
     rows = [(f, float(w)) for f, w in zip(FEATURES, model.getCoefficients())]
     if with_intercept:
         rows.insert(0, ("intercept", model.getIntercept()))
@@ -308,6 +313,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``features`` row per row_id (repeated rows are copies)."""
     return one_per_key(tables.features(spark, data_dir, [KEY, *FEATURES]), KEY)
 
 
@@ -327,6 +333,7 @@ def feature_moments_of(df: DataFrame) -> DataFrame:
 
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per predictor: n, missing, mean and var_pop over the distinct feature rows."""
     return feature_moments_of(distinct_features(spark, data_dir))
 
 
@@ -377,6 +384,7 @@ def unpack(packed: DataFrame, col: str = "packed") -> DataFrame:
 
 
 def unpack_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack each usable row as ``[f1..f10, target]`` and unpack it into width, x and label."""
     packed = usable_rows(spark, data_dir).select(
         KEY, F.array(*FEATURES, "target").alias("packed"))
     return unpack(packed)

@@ -36,26 +36,32 @@ def spread_narrow_scan(df: DataFrame, min_partitions: int | None = None) -> Data
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
+    """Read a table, pruned to ``columns`` when given."""
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
 
 def listings(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Listing export lines."""
     return read_table(spark, data_dir, "listings", columns)
 
 
 def comments(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Labelled comment corpus."""
     return read_table(spark, data_dir, "comments", columns)
 
 
 def features(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Regression predictors by row_id."""
     return read_table(spark, data_dir, "features", columns)
 
 
 def targets(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Regression responses by row_id."""
     return read_table(spark, data_dir, "targets", columns)
