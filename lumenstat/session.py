@@ -27,6 +27,10 @@ def build_session(master: str | None = None, app_name: str = "lumenstat",
           .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
           .config("spark.sql.adaptive.skewJoin.enabled", "true")
           .config("spark.sql.session.timeZone", "UTC")
+          # Streaming state (line and row-id deduplication) grows with the keys
+          # seen; RocksDB keeps it off the JVM heap and checkpoints it in increments.
+          .config("spark.sql.streaming.stateStore.providerClass",
+                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
           .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
