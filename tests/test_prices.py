@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from lumenstat.functions.prices import is_valid_price, price_is_missing, price_value
