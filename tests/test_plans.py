@@ -46,3 +46,26 @@ def test_hot_key_is_aggregated_before_the_shuffle(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "partial_var_pop" in plan or "partial_avg" in plan
+
+
+def test_state_merge_does_not_shuffle_the_stored_state(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from lumenstat.operators.state_tables import CurrentStateTable
+    from lumenstat.sources import tables
+    rows = tables.listings(spark, small_dir, ["listing_id", "host_id", "price", "scraped_at",
+                                              "source_file", "line_no"])
+    table = CurrentStateTable(spark, f"{scratch}/state", "listing_id",
+                              ["scraped_at", "source_file", "line_no"], ["host_id", "price"])
+    table.merge(rows)
+    stored = table.snapshot()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = rows.groupBy("listing_id").agg(F.max(F.struct("scraped_at")).alias("n"))
+        plan = _plan(stored.join(fresh, "listing_id", "full_outer"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
