@@ -137,25 +137,25 @@ def holdout_regression_job(usable: DataFrame, output_dir: str | None = None):
     """
     usable = usable.persist(StorageLevel.MEMORY_AND_DISK)
     split = ordered_holdout(usable, KEY, 0.8)
+    counts = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
+                       F.count_if(F.col("split") == "test").alias("test_rows")).first()
     train = with_vector(split.where(F.col("split") == "train"))
     test = with_vector(split.where(F.col("split") == "test"))
-    model = holdout_estimator().fit(train)
+    if counts["train_rows"]:
+        model = holdout_estimator().fit(train)
+    else:
+        # Nothing to learn from: the model stays at its zero start.
+        model = GradientDescentRegressionModel(coefficients=[0.0] * len(FEATURES), intercept=0.0,
+                                               featuresCol="features")
     predictions = model.transform(test).select(KEY, "target", "prediction")
     if output_dir is not None:
         write_table(predictions, output_dir)
         predictions = predictions.sparkSession.read.parquet(output_dir)
-    report = split.groupBy().agg(
-        F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "test").alias("test_rows"))
-    return predictions, _report(report, rmse(predictions, "target", "prediction"))
-
-
-def _report(counts: DataFrame, rmse: DataFrame) -> DataFrame:
-    c = counts.first()
-    r = rmse.first()
-    return counts.sparkSession.createDataFrame(
-        [(int(c["train_rows"]), int(c["test_rows"]), r["rmse"])],
+    error = rmse(predictions, "target", "prediction").first()["rmse"]
+    report = usable.sparkSession.createDataFrame(
+        [(int(counts["train_rows"]), int(counts["test_rows"]), error)],
         "train_rows bigint, test_rows bigint, rmse double")
+    return predictions, report
 
 
 def holdout_regression_files_job(spark: SparkSession, features_path: str, targets_path: str,

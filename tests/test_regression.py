@@ -203,3 +203,16 @@ def test_estimator_job_reaches_no_intercept_least_squares(spark, small_dir):
     got = {r.row_id: r.prediction for r in scored.collect()}
     assert set(got) == set(expected)
     assert all(abs(got[k] - expected[k]) <= 1e-3 * max(1.0, abs(expected[k])) for k in got)
+
+
+def test_holdout_with_one_usable_row(spark):
+    row = [(7, *[1.0] * 10, 100.0)]
+    df = spark.createDataFrame(row, "row_id long, " + ", ".join(f"{c} double" for c in R.FEATURES)
+                               + ", target double")
+    preds, report = R.holdout_regression_job(df)
+    r = report.first()
+    assert (r.train_rows, r.test_rows) == (0, 1)
+    assert [p.prediction for p in preds.collect()] == [0.0]
+    empty_preds, empty_report = R.holdout_regression_job(df.where("row_id < 0"))
+    e = empty_report.first()
+    assert (e.train_rows, e.test_rows, e.rmse) == (0, 0, None) and empty_preds.count() == 0
