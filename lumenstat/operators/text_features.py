@@ -10,8 +10,8 @@ with a positive count.
 from __future__ import annotations
 
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,22 @@ def term_counts(df: DataFrame, num_features: int, tokens_col: str = "filtered",
     return hashing_tf(num_features, tokens_col, output_col).transform(df)
 
 
+# A vector column serialises to JSON through its SQL form (type, size, indices,
+# values); reading that back gives the stored entries of a sparse vector as
+# arrays, so long-form output costs the number of non-zero entries, not
+# num_features, per document.
+_VECTOR_SQL = VectorUDT().sqlType().simpleString()
+
+
+def vector_entries(col: str) -> tuple[Column, Column]:
+    """``(indices, values)`` arrays of the stored entries of a vector column."""
+    parts = F.from_json(F.to_json(F.struct(F.col(col).alias("v"))), f"struct<v:{_VECTOR_SQL}>")["v"]
+    values = parts["values"]
+    every = F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)) \
+        .otherwise(F.array().cast("array<int>"))
+    return F.coalesce(parts["indices"], every), values
+
+
 def nonzero_entries(df: DataFrame, keys: list[str], counts_col: str,
                     values_col: str | None = None, value_name: str = "count") -> DataFrame:
     """Long form ``(keys..., bucket, value)`` for every bucket whose count is positive.
@@ -39,13 +55,16 @@ def nonzero_entries(df: DataFrame, keys: list[str], counts_col: str,
     ``value`` is taken from ``values_col`` (for example the TF-IDF vector) when
     given, else from the counts themselves.
     """
-    counts = vector_to_array(F.col(counts_col), "float64")
-    cols = [*keys, F.posexplode(counts).alias("bucket", "__count")]
+    idx, vals = vector_entries(counts_col)
+    cols = [*keys, F.arrays_zip(idx.alias("bucket"), vals.alias("__count")).alias("__e")]
     if values_col is not None:
-        cols.append(vector_to_array(F.col(values_col), "float64").alias("__values"))
-    exploded = df.select(*cols).where(F.col("__count") > 0)
+        w_idx, w_vals = vector_entries(values_col)
+        cols.append(F.map_from_arrays(w_idx, w_vals).alias("__w"))
+    staged = df.select(*cols)
+    rest = ["__w"] if values_col is not None else []
+    exploded = staged.select(*keys, *rest, F.inline("__e")).where(F.col("__count") > 0)
     value = (F.col("__count") if values_col is None
-             else F.element_at(F.col("__values"), F.col("bucket") + 1))
+             else F.element_at(F.col("__w"), F.col("bucket")))
     return exploded.select(*keys, F.col("bucket").cast("int"), value.alias(value_name))
 
 
@@ -57,8 +76,8 @@ def bucket_document_frequency(counts: DataFrame, counts_col: str, num_features:
     empty buckets appear with ``df = 0``.
     """
     spark = counts.sparkSession
-    arr = vector_to_array(F.col(counts_col), "float64")
-    per_bucket = (counts.select(F.posexplode(arr).alias("bucket", "c"))
+    idx, vals = vector_entries(counts_col)
+    per_bucket = (counts.select(F.inline(F.arrays_zip(idx.alias("bucket"), vals.alias("c"))))
                         .where(F.col("c") > 0)
                         .groupBy(F.col("bucket").cast("int").alias("bucket"))
                         .agg(F.count(F.lit(1)).alias("df")))

@@ -153,3 +153,17 @@ def test_bucket_in_every_document_weighs_zero(spark):
     shared = bucket("shared", 200)
     assert {r.weight for r in long if r.bucket == shared} == {0.0}
     assert all(r.weight > 0 for r in long if r.bucket != shared)
+
+
+def test_long_form_with_many_buckets(spark, small_dir):
+    n = 1 << 18
+    rows = C.comment_clean_text(spark, small_dir).collect()
+    expected = set()
+    for r in rows:
+        per = {}
+        for t in r.filtered:
+            per[bucket(t, n)] = per.get(bucket(t, n), 0) + 1
+        expected |= {(r.comment_id, b, float(c)) for b, c in per.items()}
+    got = {(r.comment_id, r.bucket, r["count"])
+           for r in C.comment_term_counts(spark, small_dir, num_features=n).collect()}
+    assert got == expected
