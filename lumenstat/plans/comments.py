@@ -281,10 +281,14 @@ FROM (SELECT page_id, CAST(sum(CASE WHEN toxic IN ('0', '1') THEN 1 ELSE 0 END)
 
 def comment_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as CSV with a header and read it back, all columns as text."""
+    # date_format renders in the session time zone; shift the instant so that the
+    # rendered wall-clock time is UTC, whatever the session uses.
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    utc_wall_clock = F.to_utc_timestamp("posted_at", session_tz)
     df = tables.comments(spark, data_dir, tables.COMMENT_COLUMNS).select(
         *[F.col(c) for c in tables.COMMENT_COLUMNS[:-2]],
         F.col("page_id").cast("string").alias("page_id"),
-        F.date_format("posted_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("posted_at"))
+        F.date_format(utc_wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("posted_at"))
     path = work_dir(spark, "comment_csv_roundtrip")
     write_text(df, path, header=True)
     return read_with_header(spark, path)

@@ -167,3 +167,16 @@ def test_long_form_with_many_buckets(spark, small_dir):
     got = {(r.comment_id, r.bucket, r["count"])
            for r in C.comment_term_counts(spark, small_dir, num_features=n).collect()}
     assert got == expected
+
+
+def test_csv_roundtrip_times_are_utc_in_any_session_zone(spark, small_dir):
+    from conftest import duck
+    from helpers import assert_same_rows
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(C.comment_csv_roundtrip(spark, small_dir), duck(small_dir),
+                         C.COMMENT_CSV_ROUNDTRIP_SQL)
+        assert_same_rows(C.comment_length_moments(spark, small_dir), duck(small_dir),
+                         C.COMMENT_LENGTH_MOMENTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
