@@ -261,8 +261,10 @@ def length_auc_binned(spark: SparkSession, data_dir: str, num_bins: int = 1000)
 
 
 def page_toxicity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page: labelled rows, toxic rows and their ratio.  The hot page is folded by
-    the partial aggregate on every task, so it needs no salting."""
+    """Per page: labelled rows, toxic rows and their ratio.
+
+    The hot page is folded by the partial aggregate on every task, so it needs
+    no salting."""
     df = _comments(spark, data_dir, "page_id", "toxic")
     out = df.groupBy("page_id").agg(F.count_if(F.col("toxic").isin("0", "1")).alias("labelled"),
                                     F.count_if(F.col("toxic") == "1").alias("toxic"))

@@ -148,7 +148,8 @@ FROM (SELECT source_file,
 
 
 def price_moments_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC capture day of ``scraped_at``; late lines go to their own day."""
+    """Count, mean and population variance of valid prices per UTC capture day
+    of ``scraped_at``; late lines go to their own day."""
     df = _prices(spark, data_dir, "scraped_at").withColumn("day", utc_day("scraped_at"))
     return grouped_moments(df, ["day"], "value")
 
@@ -164,7 +165,8 @@ GROUP BY 1
 
 
 def price_moments_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per area: neighbourhood group trimmed and lower-cased; null areas form one row."""
+    """Count, mean and population variance of valid prices per area (neighbourhood
+    group trimmed and lower-cased); null areas form one row."""
     df = _prices(spark, data_dir, "neighbourhood_group").withColumn(
         "area", normalized_area("neighbourhood_group"))
     return grouped_moments(df, ["area"], "value")
@@ -181,7 +183,8 @@ GROUP BY 1
 
 
 def price_moments_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per room type, compared exactly as stored."""
+    """Count, mean and population variance of valid prices per room type, compared
+    exactly as stored."""
     return grouped_moments(_prices(spark, data_dir, "room_type"), ["room_type"], "value")
 
 
@@ -195,9 +198,11 @@ GROUP BY room_type
 
 
 def host_price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host.  One host holds a tenth of the rows; the partial aggregate on
-    every task folds it to one buffer per task before the shuffle, so the hot
-    key costs no more than any other and needs no salting."""
+    """Count, mean and population variance of valid prices per host.
+
+    One host holds a tenth of the rows; the partial aggregate on every task folds
+    it to one buffer per task before the shuffle, so the hot key costs no more
+    than any other and needs no salting."""
     return grouped_moments(_prices(spark, data_dir, "host_id"), ["host_id"], "value")
 
 
