@@ -25,7 +25,8 @@ PRICE_LATENESS = "21 days"
 
 
 def stream_price_moments(spark: SparkSession, source_dir: str, sink_dir: str,
-                         checkpoint_dir: str, max_files: int = 1) -> DataFrame:
+                         checkpoint_dir: str, max_files: int = 1,
+                         state_partitions: int | None = None) -> DataFrame:
     """Running ``(day, n, mean, var_pop)`` of valid prices per UTC capture day.
 
     A line, identified by ``(source_file, line_no)``, counts once: repeats are
@@ -41,20 +42,21 @@ def stream_price_moments(spark: SparkSession, source_dir: str, sink_dir: str,
                      .groupBy("day")
                      .agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
                           F.var_pop("value").alias("var_pop")))
-    run_to_end(daily, sink_dir, checkpoint_dir, output_mode="update")
+    run_to_end(daily, sink_dir, checkpoint_dir, output_mode="update",
+               state_partitions=state_partitions)
     return latest_per_key(spark, sink_dir, "day date, n bigint, mean double, var_pop double",
                           ["day"])
 
 
 def stream_feature_scoring(spark: SparkSession, source_dir: str, sink_dir: str,
                            checkpoint_dir: str, weights: list[float], intercept: float,
-                           max_files: int = 1) -> DataFrame:
+                           max_files: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Score arriving feature rows with a linear model; a row_id is scored once."""
     rows = file_stream(spark, source_dir, max_files).select("row_id", *FEATURES)
     fresh = rows.dropDuplicates(["row_id"])
     scored = fresh.select("row_id", linear_score([F.col(c) for c in FEATURES], weights,
                                                  intercept).alias("prediction"))
-    run_to_end(scored, sink_dir, checkpoint_dir)
+    run_to_end(scored, sink_dir, checkpoint_dir, state_partitions=state_partitions)
     return read_sink(spark, sink_dir, "row_id bigint, prediction double").drop("batch_id")
 
 
@@ -72,7 +74,8 @@ def stream_comment_scoring(spark: SparkSession, model_dir: str, source_dir: str,
 
 
 def stream_page_label_counts(spark: SparkSession, source_dir: str, sink_dir: str,
-                             checkpoint_dir: str, max_files: int = 1) -> DataFrame:
+                             checkpoint_dir: str, max_files: int = 1,
+                             state_partitions: int | None = None) -> DataFrame:
     """Running per-page counts of comments, labelled comments and toxic comments.
 
     Every row counts, late or repeated; the state is three counters per page.
@@ -82,7 +85,8 @@ def stream_page_label_counts(spark: SparkSession, source_dir: str, sink_dir: str
         F.count(F.lit(1)).alias("comments"),
         F.count_if(F.col("toxic").isin("0", "1")).alias("labelled"),
         F.count_if(F.col("toxic") == "1").alias("toxic"))
-    run_to_end(counts, sink_dir, checkpoint_dir, output_mode="update")
+    run_to_end(counts, sink_dir, checkpoint_dir, output_mode="update",
+               state_partitions=state_partitions)
     return latest_per_key(spark, sink_dir,
                           "page_id bigint, comments bigint, labelled bigint, toxic bigint",
                           ["page_id"])

@@ -42,17 +42,27 @@ def batch_writer(sink_dir: str):
 
 
 def run_to_end(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
-               output_mode: str = "append") -> StreamingQuery:
+               output_mode: str = "append", state_partitions: int | None = None) -> StreamingQuery:
     """Process everything available now (in micro-batches), then stop.
 
     Starting again with the same ``checkpoint_dir`` resumes after the last
-    committed batch and picks up files that arrived since.
+    committed batch and picks up files that arrived since.  ``state_partitions``
+    sets how many partitions the stateful operators use; it only counts when the
+    query first starts, after which the checkpoint keeps it.
     """
-    query = (stream.writeStream.outputMode(output_mode)
-             .foreachBatch(batch_writer(sink_dir))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = (stream.writeStream.outputMode(output_mode)
+                 .foreachBatch(batch_writer(sink_dir))
+                 .option("checkpointLocation", checkpoint_dir)
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     return query
 
