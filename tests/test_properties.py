@@ -42,3 +42,20 @@ def test_ordered_split_is_disjoint_complete_and_stable(spark, keys, parts):
     assert set(got) == set(ordered)
     k = train_size(len(ordered), 0.8)
     assert [got[x] for x in ordered] == ["train"] * k + ["test"] * (len(ordered) - k)
+
+
+texts = st.lists(st.one_of(st.none(), st.text(
+    alphabet=st.one_of(st.sampled_from(list(' ",\n\r\t;\\\'')),
+                       st.characters(blacklist_categories=("Cs",), blacklist_characters="￿\x00")),
+    max_size=30)), min_size=1, max_size=8)
+
+
+@SLOW
+@given(values=texts)
+def test_csv_text_round_trip(spark, tmp_path_factory, values):
+    from lumenstat.sources.csv_files import read_with_header, write_text
+    path = str(tmp_path_factory.mktemp("csv") / "out")
+    df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "id string, t string")
+    write_text(df, path)
+    back = {int(r.id): r.t for r in read_with_header(spark, path).collect()}
+    assert back == dict(enumerate(values))
