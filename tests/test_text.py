@@ -180,3 +180,17 @@ def test_csv_roundtrip_times_are_utc_in_any_session_zone(spark, small_dir):
                          C.COMMENT_LENGTH_MOMENTS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_label_quarantine_job_stores_both_sides(spark, odd_dir, scratch):
+    from lumenstat.sources import tables
+    comments = tables.comments(spark, odd_dir)
+    res = C.label_quarantine_job(spark, comments, f"{scratch}/lq")
+    training = spark.read.parquet(res["training"])
+    rejected = spark.read.parquet(res["quarantine"])
+    assert training.count() == res["accepted"] and rejected.count() == res["rejected"]
+    assert res["accepted"] + res["rejected"] == comments.count()
+    for t in C.LABELS:
+        assert training.where(~F.col(t).isin("0", "1")).count() == 0
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {
+        "unlabelled", "unscored", "invalid"}
