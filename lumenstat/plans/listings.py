@@ -37,7 +37,8 @@ def utc_day(ts) -> F.Column:
 def normalized_area(c) -> F.Column:
     """Area name with surrounding white space removed, lower-cased."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(col, r"\A\s+|\s+\z", ""))
+    ws = "[ \\t\\n\\x0B\\f\\r]"
+    return F.lower(F.regexp_replace(col, f"\\A{ws}+|{ws}+\\z", ""))
 
 
 # --------------------------------------------------------------------------- one-row summaries
@@ -173,7 +174,7 @@ def price_moments_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_MOMENTS_BY_AREA_SQL = r"""
-SELECT lower(regexp_replace(neighbourhood_group, '^\s+|\s+$', '', 'g')) AS area,
+SELECT lower(regexp_replace(neighbourhood_group, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g')) AS area,
        count(v) AS n, avg(v) AS mean, var_pop(v) AS var_pop
 FROM (SELECT neighbourhood_group,
              CASE WHEN regexp_full_match(price, '[0-9]+') THEN CAST(price AS DOUBLE) END AS v
