@@ -79,6 +79,48 @@ def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
             at = stop
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches so that adjacent rows with the same ``key`` stay together.
+
+    For many small groups this saves a call for each; a group must fit in memory.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(key).to_numpy()
+        new = np.flatnonzero(keys != keys[-1])
+        cut = new[-1] + 1 if len(new) else 0
+        if held and (cut or held[-1].column(key)[-1].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield batch.slice(0, cut)
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def block_links(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """Star links ``(a, b)`` that join the same ids as the given pairs, one per id at most.
+
+    So a group in which everything is linked leaves a task as a line per member.
+    """
+    ids, at = np.unique(np.concatenate((a, b)), return_inverse=True)
+    i, j = at[:len(a)], at[len(a):]
+    root = np.arange(len(ids))
+    while True:
+        least, new = np.minimum(root[i], root[j]), root.copy()
+        np.minimum.at(new, i, least)
+        np.minimum.at(new, j, least)
+        new = new[new]
+        if (new == root).all():
+            break
+        root = new
+    links = pd.DataFrame({"a": ids, "b": ids[root]}, dtype=np.int64)
+    return links[links["a"] != links["b"]]
+
+
 def connected_components(stage: Stage, edges: DataFrame, name: str = "components") -> DataFrame:
     """Smallest id reachable from each id of ``edges`` (a, b: long): rows ``(id, component_id)``.
 

@@ -4,10 +4,10 @@ A document is the set of its 5-word shingles.  Shingles are dealt to 16 buckets
 of 8 independent rounds, and a bucket's register keeps the smallest hash as its number of
 leading zeros and its next ten bits.  Four registers of different rounds form a band.
 Documents that agree in a band are candidates.  Each is first compared with one centre of
-its band; once the confirmed links have joined most of a group, only members of the same
-band that are still apart are compared, block by block.  The registers estimate the
-similarity, corrected for accidental matches, and pairs that may reach the limit are
-confirmed on their full sets.
+its band; once the confirmed links have joined most of a group, only members of the
+same band that are still apart are compared, block by block.  There the registers estimate
+the similarity, corrected for accidental matches, and documents that may reach the limit
+with any other are compared on their full sets.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenstat.llm.common import Stage, connected_components, id_filter, text_chunks
+from lumenstat.llm.common import Stage, block_links, connected_components, id_filter, text_chunks, whole_groups
 from lumenstat.llm.words import Words, mix, span_hashes
 from lumenstat.sources.tables import read_table
 
@@ -90,17 +89,32 @@ def accidental(sizes: np.ndarray) -> np.ndarray:
     return at_least[:, :-1] - at_least[:, 1:]
 
 
-def may_link(regs_a: np.ndarray, n_a: np.ndarray, regs_b: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """Which rows of a are similar enough to which rows of b, as far as registers can tell."""
-    same = np.zeros((len(n_a), len(n_b)), np.int16)
-    for k in range(ROUNDS * BUCKETS):
-        same += regs_a[:, k, None] == regs_b[None, :, k]
-    chance = accidental(n_a) @ accidental(n_b).T / 2**MANTISSA
-    found = (same / (ROUNDS * BUCKETS) - chance) / (1 - chance)
-    small, large = np.minimum(n_a[:, None], n_b[None, :]), np.maximum(n_a[:, None], n_b[None, :])
-    limit = PERCENT / 100
-    drawn = ROUNDS * BUCKETS * (1 - np.exp(-small / BUCKETS))       # registers that small sets really fill
-    return (100 * small >= PERCENT * large) & (found >= limit - MARGIN * np.sqrt(limit * (1 - limit) / drawn))
+def may_link(regs: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs (a, b) of rows may be similar enough, as far as registers can tell."""
+    fits = np.zeros(len(a), bool)
+    for at in range(0, len(a), 100_000):
+        x, y = a[at:at + 100_000], b[at:at + 100_000]
+        small, large = np.minimum(size[x], size[y]), np.maximum(size[x], size[y])
+        same = (regs[x] == regs[y]).mean(axis=1)
+        chance = (accidental(small) * accidental(large)).sum(axis=1) / 2**MANTISSA
+        limit = PERCENT / 100
+        drawn = ROUNDS * BUCKETS * (1 - np.exp(-small / BUCKETS))       # registers that small sets really fill
+        fits[at:at + 100_000] = (100 * small >= PERCENT * large) & (
+            (same - chance) / (1 - chance) >= limit - MARGIN * np.sqrt(limit * (1 - limit) / drawn))
+    return fits
+
+
+def pairs_apart(block: np.ndarray, own: np.ndarray, inner: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of the same block and different groups; blocks lie together.
+
+    A block that joins two parts of a band (not ``inner``) pairs rows of different parts only.
+    """
+    ends = np.append(np.flatnonzero(np.diff(block)) + 1, len(block))
+    after = ends[np.searchsorted(ends, np.arange(len(block)), "right")] - np.arange(len(block)) - 1
+    a = np.repeat(np.arange(len(block)), after)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(after) - after, after)
+    wanted = (group[a] != group[b]) & (inner[a] | (own[a] != own[b]))
+    return a[wanted], b[wanted]
 
 
 def sketch(texts: DataFrame) -> DataFrame:
@@ -158,29 +172,65 @@ def band_centres(bands: DataFrame) -> DataFrame:
     return bands.join(centres.drop("last"), "band").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
 
 
-def apart(bands: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs that share a band, are in different groups and may be similar enough."""
+def apart(texts: DataFrame, bands: DataFrame, groups: DataFrame, sets: DataFrame, stage: Stage) -> DataFrame:
+    """Links between documents that share a band but are in different groups.
+
+    Bands with several groups are cut into blocks.  Registers first tell which documents
+    of a block may have a partner in it; only their texts are then sent to the block.
+    """
     grouped = (bands.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"))
     mixed = (grouped.groupBy("band").agg(F.count("*").alias("members"), F.min("group").alias("g"), F.max("group").alias("h"))
              .where("g < h").select("band", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = (grouped.join(mixed, "band").withColumn("own", own)
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    placed = (grouped.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "group")
+              .select(F.xxhash64("band", low, high).alias("block"), "own", (low == high).alias("inner"), "doc_id", "group")
               .join(sets.select("doc_id", "n_shingles", "registers"), "doc_id"))
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id")
-        regs = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows), -1)
-        size, group, doc = (rows[c].to_numpy() for c in ("n_shingles", "group", "doc_id"))
-        left, right = (np.flatnonzero(rows["own"] == rows[c].iloc[0]) for c in ("i", "j"))
-        a, b = np.nonzero(may_link(regs[left], size[left], regs[right], size[right])
-                          & (group[left][:, None] != group[right][None, :]))
-        a, b = doc[left[a]], doc[right[b]]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-    return placed.groupBy("band", "i", "j").applyInPandas(run, "a long, b long").distinct()
+    fields = ["own", "inner", "group", "doc_id"]
+
+    def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "block"):
+            regs = np.frombuffer(b"".join(rows.column("registers").to_pylist()), "<u2").reshape(len(rows), -1)
+            own, inner, group = (rows.column(c).to_numpy(zero_copy_only=False) for c in fields[:3])
+            a, b = pairs_apart(rows.column("block").to_numpy(), own, inner, group)
+            near = may_link(regs, rows.column("n_shingles").to_numpy(), a, b)
+            yield rows.select(["block", *fields]).take(pa.array(np.union1d(a[near], b[near])))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "block"):
+            block = rows.column("block").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+            for start, stop in zip(edges, edges[1:], strict=False):
+                part = rows.slice(start, stop - start)
+                hashes, bounds = shingle_sets(part.column("text").cast(pa.binary()).to_pylist())
+                own, inner, group, doc = (part.column(c).to_numpy(zero_copy_only=False) for c in fields)
+                a, b = pairs_apart(block[start:stop], own, inner, group)
+                both, size = shared_shingles(hashes, bounds)[a, b], np.diff(bounds)
+                near = 100 * both >= PERCENT * (size[a] + size[b] - both)
+                yield pa.RecordBatch.from_pandas(block_links(doc[a[near]], doc[b[near]]), preserve_index=False)
+
+    some = stage(placed.repartition("block").sortWithinPartitions("block").mapInArrow(
+        hopeful, "block long, own int, inner boolean, group long, doc_id long"), "apart")
+    near = texts.where(id_filter(some.select("doc_id"))(F.col("doc_id")))
+    return stage(near.join(some, "doc_id").repartition("block").sortWithinPartitions("block")
+                 .mapInArrow(compare, "a long, b long"), "apart-links")
+
+
+def shared_shingles(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Number of shingles that each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    _, code, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    code = np.cumsum(count > 1)[code] * (count > 1)[code]        # from 1 on; 0: in one set only
+    order = np.argsort(code, kind="stable")
+    code, owner = code[order], owner[order]
+    both = np.zeros((len(bounds) - 1,) * 2, np.float64)
+    for first in range(1, int(code.max(initial=0)) + 1, 4096):
+        part = slice(*np.searchsorted(code, (first, first + 4096)))
+        has = np.zeros((len(both), 4096), np.float32)
+        has[owner[part], code[part] - first] = 1
+        both += has @ has.T
+    return both.astype(np.int64)
 
 
 def near_duplicates(docs: DataFrame, stage: Stage) -> DataFrame:
@@ -201,7 +251,7 @@ def near_duplicates(docs: DataFrame, stage: Stage) -> DataFrame:
 
     links = confirm(texts, band_centres(bands), stage, "centre")
     groups = connected_components(stage, links, "first")
-    more = confirm(texts, apart(bands, groups, sets), stage, "apart")
+    more = apart(texts, bands, groups, sets, stage)
     groups = connected_components(stage, links.unionByName(more), "all")
 
     best = (sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")

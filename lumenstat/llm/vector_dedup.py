@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenstat.llm.common import Stage, connected_components
+from lumenstat.llm.common import Stage, block_links, connected_components
 from lumenstat.sources.tables import read_table
 
 #: Cosine that links two vectors.
@@ -73,22 +73,9 @@ def _join_block(cosine: float):
         i, j = np.nonzero(near)
         if not len(i):
             return empty
-        # Smallest id reachable inside the block.
-        ids, at = np.unique(np.concatenate((id_a[i], id_b[j])), return_inverse=True)
-        i, j = at[:len(i)], at[len(i):]
-        root = np.arange(len(ids))
-        while True:
-            least = np.minimum(root[i], root[j])
-            new = root.copy()
-            np.minimum.at(new, i, least)
-            np.minimum.at(new, j, least)
-            new = new[new]
-            if (new == root).all():
-                break
-            root = new
-        found = pd.DataFrame({"id": ids, "links": 0, "root": ids[root]})
+        found = block_links(id_a[i], id_b[j]).rename(columns={"a": "id", "b": "root"}).assign(links=0)
         counted = pd.DataFrame({"id": id_a, "links": links.astype(np.int64), "root": id_a})
-        return pd.concat((found[found["id"] != found["root"]], counted[counted["links"] > 0]), ignore_index=True)
+        return pd.concat((found, counted[counted["links"] > 0]), ignore_index=True)[["id", "links", "root"]]
     return run
 
 
