@@ -51,7 +51,7 @@ class Words:
     """Word hashes of a slice of texts.
 
     ``hashes`` holds the words of all texts in order; text ``i`` has those from
-    ``bounds[i]`` to ``bounds[i + 1]``.
+    ``bounds[i]`` to ``bounds[i + 1]``.  In ``data`` a word lies from ``starts_at`` to ``ends``.
     """
 
     def __init__(self, texts: list[bytes], lower: bool = False) -> None:
@@ -64,6 +64,7 @@ class Words:
         lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
         self.bounds = np.searchsorted(starts, np.concatenate(([0], np.cumsum(lengths))))
         self.hashes = span_hashes(data, starts, ends, BYTES)
+        self.data, self.starts_at, self.ends = data, starts, ends
 
     @property
     def owner(self) -> np.ndarray:
