@@ -57,6 +57,12 @@ def id_filter(ids: DataFrame) -> Callable[[Column], Column]:
     return lambda column: test(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is not among ``ids``; only likely hits are shuffled."""
+    hit = id_filter(ids.select("doc_id"))(F.col("doc_id"))
+    return docs.where(~hit).unionByName(docs.where(hit).join(ids.select("doc_id"), "doc_id", "left_anti"))
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
                 limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut Arrow batches into slices of about ``limit`` bytes of text (null: empty).
