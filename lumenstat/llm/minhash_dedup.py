@@ -33,7 +33,7 @@ BANDS = ROUNDS * BUCKETS // 4
 MARGIN = 5
 
 #: Members of a band that are compared with each other at once, and partners of a centre in a task.
-BLOCK = 256
+BLOCK = 1024
 
 #: For each round and bucket, the order in which an empty bucket asks the others.
 _ASK = np.random.default_rng(5).permuted(np.tile(np.arange(BUCKETS), (ROUNDS, BUCKETS, 1)), axis=2)
