@@ -34,7 +34,7 @@ INPUT, STATE = 8, 8
 GRAM = 4
 
 #: Most labelled documents of each class that are learnt from.
-SAMPLE = 1000
+SAMPLE = 700
 
 #: Score from which a text counts as toxic.
 LIMIT = 0.7
