@@ -41,7 +41,7 @@ def exact_auc(df: DataFrame, target: str = "target", score: str = "score",
                        area.alias("__area"))
                   .select(target, "positives", "negatives",
                           F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                                 F.col("__area") / (F.col("positives") * F.col("negatives")))
+                                 F.col("__area") / (F.col("positives").cast("double") * F.col("negatives")))
                            .alias("auc")))
 
 

@@ -10,7 +10,6 @@ with a positive count.
 from __future__ import annotations
 
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,16 +31,13 @@ def term_counts(df: DataFrame, num_features: int, tokens_col: str = "filtered",
     return hashing_tf(num_features, tokens_col, output_col).transform(df)
 
 
-# A vector column serialises to JSON through its SQL form (type, size, indices,
-# values); reading that back gives the stored entries of a sparse vector as
-# arrays, so long-form output costs the number of non-zero entries, not
-# num_features, per document.
-_VECTOR_SQL = VectorUDT().sqlType().simpleString()
-
-
 def vector_entries(col: str) -> tuple[Column, Column]:
-    """``(indices, values)`` arrays of the stored entries of a vector column."""
-    parts = F.from_json(F.to_json(F.struct(F.col(col).alias("v"))), f"struct<v:{_VECTOR_SQL}>")["v"]
+    """``(indices, values)`` arrays of the stored entries of a vector column.
+
+    Long-form output so costs the number of non-zero entries, not num_features,
+    per document.
+    """
+    parts = F.unwrap_udt(F.col(col))
     values = parts["values"]
     every = F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)) \
         .otherwise(F.array().cast("array<int>"))

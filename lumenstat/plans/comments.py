@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenstat.functions.folds import key_fold, key_fold_sql
@@ -19,7 +19,7 @@ from lumenstat.functions.text import clean_text, stop_words_sql, tokenize, token
 from lumenstat.operators import classification as clf
 from lumenstat.operators.auc import binned_auc, exact_auc
 from lumenstat.operators.text_features import (bucket_document_frequency, idf,
-                                               nonzero_entries, term_counts)
+                                               nonzero_entries, term_counts, vector_entries)
 from lumenstat.session import work_dir
 from lumenstat.sources import tables
 from lumenstat.sources.csv_files import read_with_header, write_text
@@ -108,6 +108,18 @@ def comment_tfidf(spark: SparkSession, data_dir: str, num_features: int = NUM_FE
                            value_name="weight").distinct()
 
 
+def bucket_terms(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Every cleaned term with its hash bucket, the rows that hold it and how often it occurs."""
+    tokens = clean_corpus(_text(spark, data_dir, "comment_id", "comment_text")).select("filtered")
+    # One pass: a term counts once per row among the distinct tokens, and once per token.
+    seen = tokens.select(F.inline(F.concat(
+        F.transform(F.array_distinct("filtered"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("row"), F.lit(0).alias("token"))),
+        F.transform("filtered", lambda t: F.struct(t.alias("term"), F.lit(0).alias("row"), F.lit(1).alias("token"))))))
+    terms = seen.groupBy("term").agg(F.sum("row").alias("documents"), F.sum("token").alias("occurrences"))
+    hashed = term_counts(terms.withColumn("terms", F.array("term")), num_features, "terms", "hashed")
+    return hashed.select("term", vector_entries("hashed")[0].getItem(0).alias("bucket"), "documents", "occurrences")
+
+
 # --------------------------------------------------------------------------- labels
 
 
@@ -281,16 +293,24 @@ FROM (SELECT page_id, CAST(sum(CASE WHEN toxic IN ('0', '1') THEN 1 ELSE 0 END)
 # --------------------------------------------------------------------------- CSV round trip
 
 
+def utc_text(column: str) -> Column:
+    """ISO-8601 text in UTC with microseconds, counted from the epoch.
+
+    Formatting functions use the session's time zone, in which some hours do not exist.
+    """
+    micros, day = F.unix_micros(column), 86_400_000_000
+    rest = F.pmod(micros, F.lit(day))
+    date = F.date_add(F.lit("1970-01-01").cast("date"), ((micros - rest) / day).cast("int"))
+    parts = [F.floor(rest / 3_600_000_000), F.floor(rest / 60_000_000) % 60, F.floor(rest / 1_000_000) % 60, rest % 1_000_000]
+    return F.format_string("%sT%02d:%02d:%02d.%06dZ", date.cast("string"), *parts)
+
+
 def comment_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as CSV with a header and read it back, all columns as text."""
-    # date_format renders in the session time zone; shift the instant so that the
-    # rendered wall-clock time is UTC, whatever the session uses.
-    session_tz = spark.conf.get("spark.sql.session.timeZone")
-    utc_wall_clock = F.to_utc_timestamp("posted_at", session_tz)
     df = tables.comments(spark, data_dir, tables.COMMENT_COLUMNS).select(
         *[F.col(c) for c in tables.COMMENT_COLUMNS[:-2]],
         F.col("page_id").cast("string").alias("page_id"),
-        F.date_format(utc_wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("posted_at"))
+        utc_text("posted_at").alias("posted_at"))
     path = work_dir(spark, "comment_csv_roundtrip")
     write_text(df, path, header=True)
     return read_with_header(spark, path)
@@ -342,7 +362,7 @@ def toxicity_sweep_job(spark: SparkSession, corpus_path: str, metrics_root: str)
     Metrics land in ``metrics_root/target=<label>/`` as CSV with a header
     (``num_features, auc``).
     """
-    corpus = read_with_header(spark, corpus_path, spread=False)
+    corpus = read_with_header(spark, corpus_path)
     table, _ = sweep(spark, cleaned_for_training(corpus))
     write_text(table.repartition("target"), metrics_root, header=True, partition_by=["target"])
     return table

@@ -9,7 +9,7 @@ SQL over a ``listings`` view and serve as independent checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -78,7 +78,7 @@ def export_price_summary(spark: SparkSession, export_path: str, output_dir: str,
     the digit rule, as are records too short to have field 9).  The one-line
     summary is written to ``output_dir``, replacing earlier output.
     """
-    raw = read_positional(spark, export_path)
+    raw = read_positional(spark, export_path, columns=10)
     values = raw.select(price_value(F.col("_c9")).alias("value"))
     aggs = [F.count("value").alias("n")]
     if with_mean:
@@ -431,12 +431,12 @@ def merge_latest(spark: SparkSession, listings: DataFrame, state_root: str,
 
 
 def listing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest capture of each listing.  The export files arrive newest first, one
-    delivery each (so older lines arrive late), then the first delivery comes again."""
+    """Newest capture of each listing.  All export files arrive together and are merged in
+    one job; then the newest one comes again, which changes nothing."""
     listings = tables.listings(spark, data_dir, ["listing_id", "host_id", "price", "scraped_at",
                                                  "source_file", "line_no"])
     files = export_files(listings)
-    deliveries = [[f] for f in reversed(files)] + [[files[-1]]]
+    deliveries = [files, files[-1:]]
     state = merge_latest(spark, listings, work_dir(spark, "listing_latest"), deliveries)
     return state.select("listing_id", "host_id", "price", "scraped_at", "source_file", "line_no")
 
@@ -450,23 +450,25 @@ WHERE rk = 1
 """
 
 
-def deliver_price_summaries(spark: SparkSession, listings: DataFrame, root: str,
-                            files: list[str]) -> DataFrame:
-    """Store per-file price summaries for each delivered file; return the pooled row."""
+def deliver_price_summaries(spark: SparkSession, deliveries: list[DataFrame], root: str) -> DataFrame:
+    """Store the price summary of every file in each delivery; return the pooled row.
+
+    A delivery is one job however many files it holds, and a file that comes again
+    replaces its own summary.
+    """
     from lumenstat.operators.state_tables import FileSummaryTable
     table = FileSummaryTable(spark, root)
-    priced = listings.select("source_file", "line_no", price_value("price").alias("value"))
-    for f in files:
-        table.deliver(priced.where(F.col("source_file") == f))
+    for lines in deliveries:
+        table.deliver(lines.select("source_file", "line_no", price_value("price").alias("value")))
     return table.pooled()
 
 
 def price_moments_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files delivered one at a time (the first one twice); pooled summary afterwards."""
+    """All files delivered together, then the first one again; pooled summary afterwards."""
     listings = tables.listings(spark, data_dir, ["source_file", "line_no", "price"])
-    files = export_files(listings)
-    return deliver_price_summaries(spark, listings, work_dir(spark, "price_moments_incremental"),
-                                   files + files[:1])
+    first = listings.agg(F.min("source_file")).first()[0]
+    return deliver_price_summaries(spark, [listings, listings.where(F.col("source_file") == first)],
+                                   work_dir(spark, "price_moments_incremental"))
 
 
 PRICE_MOMENTS_INCREMENTAL_SQL = """
@@ -475,3 +477,55 @@ FROM (SELECT DISTINCT source_file, line_no,
              CASE WHEN regexp_full_match(price, '[0-9]+') THEN CAST(price AS DOUBLE) END AS v
       FROM listings)
 """
+
+# --------------------------------------------------------------------------- prices over time and area
+
+
+def price_quantiles_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and quartiles of valid prices per area, interpolated between neighbours.
+
+    Spark counts equal prices before the shuffle, so a large area sends its distinct prices.
+    """
+    df = _prices(spark, data_dir, "neighbourhood_group").withColumn("area", normalized_area("neighbourhood_group"))
+    return df.groupBy("area").agg(F.count("value").alias("n"), *[
+        F.percentile("value", q).alias(name) for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
+
+
+PRICE_QUANTILES_BY_AREA_SQL = r"""
+SELECT lower(regexp_replace(neighbourhood_group, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g')) AS area,
+       count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+FROM (SELECT neighbourhood_group,
+             CASE WHEN regexp_full_match(price, '[0-9]+') THEN CAST(price AS DOUBLE) END AS v
+      FROM listings)
+GROUP BY 1
+"""
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price change of each listing from one export file that holds it to the next.
+
+    The newest capture of a listing in a file gives its price there.
+    """
+    lines = tables.read_table(spark, data_dir, "price_exports")
+    newest = (lines.groupBy("listing_id", "source_file")
+              .agg(F.max(F.struct("scraped_at", "line_no", price_value("price").alias("price"))).alias("line"))
+              .select("listing_id", "source_file", F.col("line.price").alias("price")))
+    earlier = Window.partitionBy("listing_id").orderBy("source_file")
+    return (newest.withColumn("previous_file", F.lag("source_file").over(earlier))
+            .withColumn("previous_price", F.lag("price").over(earlier))
+            .where("previous_file is not null")
+            .select("listing_id", "source_file", "previous_file", "previous_price", "price",
+                    (F.col("price") - F.col("previous_price")).alias("change")))
+
+
+LISTING_PRICE_CHANGES_SQL = """
+WITH newest AS (
+  SELECT listing_id, source_file,
+         CASE WHEN regexp_full_match(price, '[0-9]+') THEN CAST(price AS DOUBLE) END AS price
+  FROM price_exports
+  QUALIFY row_number() OVER (PARTITION BY listing_id, source_file ORDER BY scraped_at DESC, line_no DESC) = 1)
+SELECT listing_id, source_file, previous_file, previous_price, price, price - previous_price AS change
+FROM (SELECT *, lag(source_file) OVER w AS previous_file, lag(price) OVER w AS previous_price
+      FROM newest WINDOW w AS (PARTITION BY listing_id ORDER BY source_file))
+WHERE previous_file IS NOT NULL
+"""

@@ -20,38 +20,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: Records of a written file.
+FILE_RECORDS = 20_000
+
 NEVER_TEXT = "￿"
 
 _QUOTING = {"quote": '"', "escape": '"'}
 
 
-def _spread(spark: SparkSession, df: DataFrame, partitions: int | None) -> DataFrame:
-    n = partitions or spark.sparkContext.defaultParallelism
-    return df.repartition(n) if n > 1 else df
-
-
-def read_positional(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """Headerless, quote-aware read: columns ``_c0, _c1, ...`` all as text.
+def read_positional(spark: SparkSession, path: str, columns: int) -> DataFrame:
+    """Headerless, quote-aware read of the first ``columns`` fields as text: ``_c0, _c1, ...``.
 
     A header line is an ordinary record.  Short records are padded with nulls, so
-    a record without field 9 has a null there.
+    a record without field 9 has a null there, also when it is the first one.
     """
-    df = (spark.read.options(header=False, multiLine=True, nullValue=NEVER_TEXT,
-                             mode="PERMISSIVE", **_QUOTING)
-          .csv(path))
-    return _spread(spark, df, partitions)
+    return (spark.read.options(header=False, multiLine=True, nullValue=NEVER_TEXT,
+                               mode="PERMISSIVE", **_QUOTING)
+            .schema(", ".join(f"_c{i} string" for i in range(columns))).csv(path))
 
 
 def read_with_header(spark: SparkSession, path: str, schema: StructType | None = None,
-                     partitions: int | None = None, spread: bool = True,
                      infer_types: bool = False) -> DataFrame:
     """Quote-aware read of files whose first line names the fields.
 
     Without a schema every column is text; with one, fields are parsed to it;
     with ``infer_types`` Spark samples the files to pick column types (an extra
     pass, meant for exploration rather than production jobs).
-    With ``spread=False`` the rows stay in the per-file scan partitions (for a
-    caller that repartitions anyway).
     """
     reader = spark.read.options(header=True, multiLine=True, nullValue=NEVER_TEXT,
                                 mode="PERMISSIVE", **_QUOTING)
@@ -59,8 +53,7 @@ def read_with_header(spark: SparkSession, path: str, schema: StructType | None =
         reader = reader.schema(schema)
     elif infer_types:
         reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return _spread(spark, df, partitions) if spread else df
+    return reader.csv(path)
 
 
 def read_headerless(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -71,8 +64,11 @@ def read_headerless(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def write_text(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
                partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as CSV so that text reads back exactly (see module doc)."""
-    w = (df.write.mode(mode)
+    """Write ``df`` as CSV so that text reads back exactly (see module doc).
+
+    Files hold at most ``FILE_RECORDS`` records, because one task reads a whole file.
+    """
+    w = (df.write.mode(mode).option("maxRecordsPerFile", FILE_RECORDS)
          .options(header=header, ignoreLeadingWhiteSpace=False,
                   ignoreTrailingWhiteSpace=False, **_QUOTING))
     if partition_by:

@@ -21,7 +21,8 @@ from lumenstat.sources.tables import FEATURES
 from lumenstat.streaming.sinks import file_stream, latest_per_key, read_sink, run_to_end
 
 # Lines may arrive up to this much older than the newest line seen and still count.
-PRICE_LATENESS = "21 days"
+# A watermark drops what lies on it, so it trails by a little more.
+PRICE_LATENESS = "21 days 1 second"
 
 
 def stream_price_moments(spark: SparkSession, source_dir: str, sink_dir: str,

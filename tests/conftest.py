@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["listings", "comments", "features", "targets"]
+TABLES = ["listings", "comments", "features", "targets", "price_exports"]
 
 
 @pytest.fixture(scope="session")

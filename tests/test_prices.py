@@ -68,7 +68,7 @@ def test_positional_csv_job(spark, scratch):
     path = f"{scratch}/export.csv"
     with open(path, "w", newline="") as fh:
         fh.write("\n".join(lines) + "\n")
-    raw = read_positional(spark, path)
+    raw = read_positional(spark, path, columns=10)
     assert raw.count() == len(lines)
     out = jobs.export_price_summary(spark, path, f"{scratch}/out").first()
     assert (out.n, out.mean, out.var_pop) == (5, 5.0, 8.0)

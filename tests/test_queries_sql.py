@@ -22,6 +22,8 @@ CASES = [
     (listings.price_missing_count, listings.PRICE_MISSING_COUNT_SQL),
     (listings.listing_latest, listings.LISTING_LATEST_SQL),
     (listings.price_moments_incremental, listings.PRICE_MOMENTS_INCREMENTAL_SQL),
+    (listings.price_quantiles_by_area, listings.PRICE_QUANTILES_BY_AREA_SQL),
+    (listings.listing_price_changes, listings.LISTING_PRICE_CHANGES_SQL),
     (regression.pair_features_targets, regression.PAIR_FEATURES_TARGETS_SQL),
     (regression.holdout_split, regression.HOLDOUT_SPLIT_SQL),
     (regression.mean_gradient, regression.MEAN_GRADIENT_SQL),
