@@ -45,10 +45,11 @@ _SLOTS = 1 << 18
 class Vocabulary:
     """Rows for known hashes; others get row 0, whose vector stays zero."""
 
-    def __init__(self, hashes: np.ndarray, documents: np.ndarray, least: int) -> None:
-        # A sequence counts once per document.
-        once = np.unique(mix(hashes + mix(documents.astype(np.uint64))), return_index=True)[1]
-        known, count = np.unique(hashes[once], return_counts=True)
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]], least: int) -> None:
+        """``parts``: hashes and the documents that they are in; one counts once per document."""
+        known, count = np.unique(np.concatenate([
+            hashes[np.unique(mix(hashes + mix(documents.astype(np.uint64))), return_index=True)[1]]
+            for hashes, documents in parts]), return_counts=True)
         known, count = known[count >= least], count[count >= least]
         known = known[np.argsort(count, kind="stable")]               # of two in a slot the more frequent stays
         self.hash, self.row = np.zeros(_SLOTS, np.uint64), np.zeros(_SLOTS, np.int32)
@@ -76,6 +77,19 @@ class Tokens:
         self.grams = span_hashes(words.data, at, end, 0x8EBC6AF09C88C6E3)
         self.grams[self.first] = mix(self.grams[self.first], 3)
 
+    @classmethod
+    def joined(cls, parts: list[Tokens]) -> Tokens:
+        """The tokens of several slices of texts as those of one."""
+        whole = cls([])
+        words = np.cumsum([0, *(len(p.hashes) for p in parts)])
+        grams = np.cumsum([0, *(len(p.grams) for p in parts)])
+        texts = np.cumsum([0, *(len(p.bounds) - 1 for p in parts)])
+        whole.hashes, whole.grams = (np.concatenate([getattr(p, k) for p in parts]) for k in ("hashes", "grams"))
+        whole.bounds = np.concatenate([[0], *(p.bounds[1:] + n for p, n in zip(parts, words, strict=False))])
+        whole.owner = np.concatenate([p.owner + n for p, n in zip(parts, texts, strict=False)])
+        whole.first = np.concatenate([p.first + n for p, n in zip(parts, grams, strict=False)])
+        return whole
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
@@ -190,11 +204,13 @@ def _places(tokens: Tokens, starts: np.ndarray, text: np.ndarray) -> tuple[np.nd
 def train(texts: list[bytes], toxic: np.ndarray, steps: int = 200, batch: int = 128, seed: int = 0) -> Network:
     """Fit the network to labelled texts with Adam; one class alone gives constant scores."""
     draw = np.random.default_rng(seed)
-    tokens = Tokens(texts)
+    # Small slices keep the driver's memory low.
+    parts = [Tokens(texts[i:i + 50]) for i in range(0, len(texts), 50)] or [Tokens([])]
+    tokens = Tokens.joined(parts)
     least = max(2, len(texts) // 200)
     size = np.diff(np.append(tokens.first, len(tokens.grams)))
-    net = Network(Vocabulary(tokens.hashes, tokens.owner, least),
-                  Vocabulary(tokens.grams, np.repeat(tokens.owner, size), least), seed)
+    net = Network(Vocabulary([(p.hashes, p.owner) for p in parts], least),
+                  Vocabulary([(p.grams, np.repeat(p.owner, np.diff(np.append(p.first, len(p.grams))))) for p in parts], least), seed)
     starts, text = windows(tokens)
     label = toxic[text].astype(np.float32)
     if not len(label) or label.min() == label.max():
@@ -208,7 +224,7 @@ def train(texts: list[bytes], toxic: np.ndarray, steps: int = 200, batch: int =
     pools = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
     for phase in range(3):
         if phase:
-            logits = net.window_logits(tokens, starts, text)
+            logits = np.concatenate([net.window_logits(p, *windows(p)) for p in parts])
             best = np.full(len(texts), -np.inf)
             np.maximum.at(best, text, logits)
             worst = np.flatnonzero((label == 1) & (logits >= best[text] - 0.5))

@@ -13,7 +13,7 @@ def test_network_gradients():
     draw = np.random.default_rng(3)
     texts = [b"one two three", b"four five one two"]
     tokens = toxicity.Tokens(texts)
-    net = toxicity.Network(toxicity.Vocabulary(tokens.hashes, tokens.owner, 1), toxicity.Vocabulary(tokens.grams, tokens.grams, 1))
+    net = toxicity.Network(toxicity.Vocabulary([(tokens.hashes, tokens.owner)], 1), toxicity.Vocabulary([(tokens.grams, tokens.grams)], 1))
     net.weights = {k: v.astype(np.float64) for k, v in net.weights.items()}
     x, there, label = draw.normal(size=(4, 3, toxicity.INPUT)), np.ones((4, 3), bool), np.array([1.0, 0.0, 1.0])
 
