@@ -18,7 +18,7 @@ from lumenstat.session import work_dir
 FILTER_BITS = 1 << 23
 
 #: Text handled at once inside a task; numpy works on about ten times as much.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 
 class Stage:

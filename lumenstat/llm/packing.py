@@ -29,7 +29,7 @@ from lumenstat.sources.tables import read_table
 CAPACITY, GROUP_PIECES = 2048, 50_000
 
 #: Distinct pre-tokens that a task remembers; when there are more, it starts anew.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 150_000
 
 
 class TokenTable(dict):

@@ -25,7 +25,7 @@ from lumenstat.sources.tables import read_table
 MARK = "▁"
 
 #: Chunks that a task remembers; when there are more, it starts its table anew.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 150_000
 
 
 class ChunkTable(dict):

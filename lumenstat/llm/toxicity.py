@@ -279,7 +279,7 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches, limit=1_000_000):
+        for batch, texts in text_chunks(batches, limit=500_000):
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(shared.value.scores(texts), pa.float64())})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
