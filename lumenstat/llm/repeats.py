@@ -38,6 +38,7 @@ GATHERED = 400_000
 Anchors = Callable[[Words, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _ROWS = "key long, mark int, doc_id long, start int, stop int, known boolean"
+_WINDOWS = "key long, mark int, doc_id long, spans array<struct<start:int,stop:int>>, known boolean"
 
 
 def _rows(key: np.ndarray, mark: np.ndarray, doc: np.ndarray, start: np.ndarray, stop: np.ndarray,
@@ -54,6 +55,22 @@ def _settled(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordB
     return _rows(key, np.full(len(key), -1), doc, start, stop, True)
 
 
+def _window_rows(key: np.ndarray, mark: np.ndarray, doc: np.ndarray, start: np.ndarray, known: bool) -> pa.RecordBatch:
+    """One row for adjacent windows of equal key, mark and document, with the ranges of their first words.
+
+    A line that a text repeats over and over so stays one row.
+    """
+    other = (np.diff(key) != 0) | (np.diff(mark) != 0) | (np.diff(doc) != 0)
+    row = np.flatnonzero(np.append(True, other)[:len(key)])
+    new = np.flatnonzero(np.append(True, other | (np.diff(start) != 1))[:len(key)])
+    stop = start[np.append(new[1:], len(start))[:len(new)] - 1] + 1
+    spans = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (start[new], stop)], ["start", "stop"])
+    return pa.record_batch(
+        [pa.array(key[row].view(np.int64)), pa.array(mark[row].astype(np.int32)), pa.array(doc[row]),
+         pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(new, row), len(new)), pa.int32()), spans),
+         pa.array(np.full(len(row), known))], ["key", "mark", "doc_id", "spans", "known"])
+
+
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorting order by keys, then the last one; and the group number of each sorted row."""
     order = np.lexsort(keys[::-1])
@@ -117,7 +134,7 @@ def shared_anchors(texts: DataFrame, anchors: Anchors, window: int = WINDOW) ->
 def repeated_windows(texts: DataFrame, shared: DataFrame, window: int = WINDOW) -> DataFrame:
     """Windows that also start in a document with a smaller ``doc_id``.
 
-    ``shared`` says where to look.  Returns ranges ``(doc_id, start, stop)`` of first words.
+    ``shared`` says where to look.  Returns ``(doc_id, spans)`` with ranges of first words.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch, part in text_chunks(batches):
@@ -141,15 +158,19 @@ def repeated_windows(texts: DataFrame, shared: DataFrame, window: int = WINDOW)
             key, mark, doc, start = key[order], mark[order], doc[order], start[order]
             least = doc[np.flatnonzero(np.diff(group, prepend=-1))][group]
             first = doc == least
-            yield _rows(key[first], mark[first], doc[first], start[first], start[first] + 1, False)
-            yield _settled(*_ranges(doc[~first], start[~first]))
+            yield _window_rows(key[first], mark[first], doc[first], start[first], False)
+            # The answer for the others is known: a key for each document lets them pass the meeting.
+            doc, start = doc[~first], start[~first]
+            order = np.lexsort((start, doc))
+            doc, start = doc[order], start[order]
+            yield _window_rows(mix(doc.view(np.uint64), 7), np.full(len(doc), -1), doc, start, True)
 
     by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("marks"))
     same = Window.partitionBy("key", "mark")
     return (texts.where(id_filter(shared.select("doc_id"))(F.col("doc_id"))).join(by_doc, "doc_id")
-            .mapInArrow(run, _ROWS)
+            .mapInArrow(run, _WINDOWS)
             .withColumn("least", F.min("doc_id").over(same))
-            .where("known or doc_id > least").select("doc_id", "start", "stop"))
+            .where("known or doc_id > least").select("doc_id", "spans"))
 
 
 def _covered(n: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -157,14 +178,6 @@ def _covered(n: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.cumsum(np.bincount(low, minlength=n + 1) - np.bincount(high, minlength=n + 1))[:n])
 
 
-def _ranges(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of consecutive starts within a document."""
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order]
-    new = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(start) > 1))[:len(doc)])
-    return doc[new], start[new], start[np.append(new[1:], len(doc))[:len(new)] - 1] + 1
-
-
 def remove_repeats(docs: DataFrame, stage: Stage, anchors: Anchors, window: int = WINDOW) -> DataFrame:
     """Remove every word under a window that a document with a smaller ``doc_id`` has too.
 
@@ -178,7 +191,7 @@ def remove_repeats(docs: DataFrame, stage: Stage, anchors: Anchors, window: int
     texts = docs.select("doc_id", "text")
     shared = stage(shared_anchors(texts, anchors, window), "shared")
     spans = stage(repeated_windows(texts, shared, window), "spans")
-    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    by_doc = spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     marked = id_filter(spans.select("doc_id"))(F.col("doc_id"))
     some = rows.where(marked).join(by_doc, "doc_id", "left").select("row", "spans")
