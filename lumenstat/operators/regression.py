@@ -123,13 +123,8 @@ def second_moments(xs: list[Column], y: Column, df: DataFrame,
         cov_xy=np.array([r[f"cy{i}"] for i in range(d)], dtype=float), var_y=float(r["vy"]))
 
 
-# Above this width the d(d+1)/2 covar_pop expressions of one aggregation get too
-# many; wide vectors use MLlib's distributed correlation matrix instead.
-WIDE = 24
-
-
-def second_moments_wide(df: DataFrame, vector_col: str, label: str) -> SecondMoments:
-    """Second moments of a wide ``vector_col`` and ``label`` from Spark ML statistics.
+def second_moments_matrix(df: DataFrame, vector_col: str, label: str) -> SecondMoments:
+    """Second moments of ``vector_col`` and ``label`` from Spark ML statistics.
 
     ``[x, y]`` is assembled into one vector; ``Summarizer`` gives count, means and
     variances, ``Correlation`` the Pearson matrix (a distributed Gramian of the
@@ -202,11 +197,16 @@ class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasSt
                  "'zeros', or 'uniform' for a seeded start in [-1, 1)",
                  typeConverter=TypeConverters.toString)
 
+    moments = Param(Params._dummy(), "moments",
+                    "'pairwise' (one pass with an expression per pair of features) or 'matrix' "
+                    "(Spark ML's correlation matrix, for vectors of very many features)",
+                    typeConverter=TypeConverters.toString)
+
     def __init__(self, *args):
         super().__init__(*args)
         self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
                          maxIter=1001, stepSize=0.01, fitIntercept=True, loss="mse",
-                         init="zeros", seed=42)
+                         init="zeros", seed=42, moments="pairwise")
 
     def getFitIntercept(self) -> bool:
         return self.getOrDefault(self.fitIntercept)
@@ -227,16 +227,25 @@ class GradientDescentRegression(Estimator, _GDParams, DefaultParamsReadable, Def
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
                  maxIter=1001, stepSize=0.01, fitIntercept=True, loss="mse", init="zeros",
-                 seed=42):
+                 seed=42, moments="pairwise"):
         super().__init__()
         self._set(**self._input_kwargs)
 
     @keyword_only
     def setParams(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
                   maxIter=1001, stepSize=0.01, fitIntercept=True, loss="mse", init="zeros",
-                  seed=42):
+                  seed=42, moments="pairwise"):
         return self._set(**self._input_kwargs)
 
+    def setFeaturesCol(self, value: str):
+        return self._set(featuresCol=value)
+
+    def setLabelCol(self, value: str):
+        return self._set(labelCol=value)
+
+    def setPredictionCol(self, value: str):
+        return self._set(predictionCol=value)
+
     def setFitIntercept(self, value: bool):
         return self._set(fitIntercept=value)
 
@@ -246,6 +255,9 @@ class GradientDescentRegression(Estimator, _GDParams, DefaultParamsReadable, Def
     def setStepSize(self, value: float):
         return self._set(stepSize=value)
 
+    def setMoments(self, value: str):
+        return self._set(moments=value)
+
     def start_point(self, d: int) -> np.ndarray:
         if self.getInit() == "zeros":
             return np.zeros(d)
@@ -259,13 +271,16 @@ class GradientDescentRegression(Estimator, _GDParams, DefaultParamsReadable, Def
         arr = as_array(dataset, fc)
         rows = dataset.select(arr.alias("__x"), F.col(self.getLabelCol()).cast("double").alias("__y"))
         x = F.col("__x")
-        if d > WIDE:
+        method = self.getOrDefault(self.moments)
+        if method not in ("pairwise", "matrix"):
+            raise ValueError(f"unknown moments {method!r}")
+        if method == "matrix":
             bad = rows.where((F.size(x) != d) | F.col("__y").isNull() | F.isnan("__y")
                              | F.exists(x, lambda v: v.isNull() | F.isnan(v))).limit(1).count()
             if bad:
                 raise ValueError("rows have a null or NaN value or a vector of the wrong width")
             vec = rows.select(array_to_vector(x).alias("__v"), "__y")
-            m = second_moments_wide(vec, "__v", "__y")
+            m = second_moments_matrix(vec, "__v", "__y")
         else:
             xs = [F.when(F.size(x) == d, x.getItem(j)) for j in range(d)]
             m = second_moments(xs, F.col("__y"), rows, invalid=F.size(x) != d)

@@ -7,6 +7,7 @@ toxicity rates, and the cross-validated TF-IDF logistic-regression sweep.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -25,6 +26,8 @@ from lumenstat.sources import tables
 from lumenstat.sources.csv_files import read_with_header, write_text
 from lumenstat.sources.sinks import write_table
 
+LOG = logging.getLogger(__name__)
+
 LABELS = tables.LABELS
 NUM_FEATURES = 200
 
@@ -33,11 +36,6 @@ def _comments(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return tables.comments(spark, data_dir, list(cols))
 
 
-def _text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """Comment columns for per-row text work, spread over the cores."""
-    return tables.spread_narrow_scan(_comments(spark, data_dir, *cols))
-
-
 def _long_labels(df: DataFrame, *extra: str) -> DataFrame:
     """One row per (comment row, label): ``(extra..., target, value)``."""
     pairs = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("value")) for t in LABELS])
@@ -83,7 +81,7 @@ FROM (SELECT comment_id, {tokens_sql('comment_text')} AS words FROM comments)
 
 
 def _counts(spark: SparkSession, data_dir: str, num_features: int) -> DataFrame:
-    cleaned = clean_corpus(_text(spark, data_dir, "comment_id", "comment_text"))
+    cleaned = clean_corpus(_comments(spark, data_dir, "comment_id", "comment_text"))
     return term_counts(cleaned, num_features, "filtered", "raw_features")
 
 
@@ -110,7 +108,7 @@ def comment_tfidf(spark: SparkSession, data_dir: str, num_features: int = NUM_FE
 
 def bucket_terms(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
     """Every cleaned term with its hash bucket, the rows that hold it and how often it occurs."""
-    tokens = clean_corpus(_text(spark, data_dir, "comment_id", "comment_text")).select("filtered")
+    tokens = clean_corpus(_comments(spark, data_dir, "comment_id", "comment_text")).select("filtered")
     # One pass: a term counts once per row among the distinct tokens, and once per token.
     seen = tokens.select(F.inline(F.concat(
         F.transform(F.array_distinct("filtered"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("row"), F.lit(0).alias("token"))),
@@ -328,14 +326,14 @@ FROM comments
 
 def cleaned_for_training(corpus: DataFrame) -> DataFrame:
     """Clean the corpus once; keep only what the classifiers read."""
-    corpus = tables.spread_narrow_scan(corpus.select("comment_id", "comment_text", *LABELS))
+    corpus = corpus.select("comment_id", "comment_text", *LABELS)
     return clean_corpus(corpus).select("comment_id", "filtered", *LABELS)
 
 
 def sweep(spark: SparkSession, cleaned: DataFrame, labels=LABELS, grid=clf.GRID,
           refit: bool = False):
     """Cross-validate every label on the same cleaned rows; returns metrics and results."""
-    cleaned = clf.with_hashed_counts(clf.sized_for_fitting(cleaned), grid)
+    cleaned = clf.with_hashed_counts(cleaned, grid)
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     results = clf.cross_validate_many({t: clf.labelled_rows(cleaned, t) for t in labels}, grid,
                                       refit=refit, prehashed=True)
@@ -376,10 +374,15 @@ def read_metrics(spark: SparkSession, metrics_root: str, grid=clf.GRID) -> DataF
     return wide.select("target", *[F.col(str(g)).alias(f"auc_{g}") for g in grid])
 
 
-def toxicity_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per label, the best bucket count by mean fold AUC; its refit is saved for scoring."""
+def toxicity_best_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Per label, the best bucket count by mean fold AUC.
+
+    Its refit is saved for scoring as ``<model_dir>/<label>``, by default in a new work
+    folder, which the log names.
+    """
     _, results = sweep(spark, cleaned_for_training(tables.comments(spark, data_dir)), refit=True)
-    root = work_dir(spark, "toxicity_best_model")
+    root = model_dir or work_dir(spark, "toxicity_best_model")
+    LOG.info("The models are in %s", root)
     rows = []
     for t, result in results.items():
         best, auc = result.best()
@@ -392,7 +395,7 @@ def toxicity_classifier_model(spark: SparkSession, data_dir: str, target: str =
                               num_features: int = NUM_FEATURES) -> PipelineModel:
     """Fit the TF-IDF classifier of ``target`` on all its labelled comment rows."""
     cleaned = cleaned_for_training(tables.comments(spark, data_dir))
-    rows = clf.sized_for_fitting(clf.labelled_rows(cleaned, target))
+    rows = clf.labelled_rows(cleaned, target)
     return clf.fit_classifier(rows.persist(StorageLevel.MEMORY_AND_DISK), num_features)
 
 
@@ -405,15 +408,14 @@ def score_comments(model: PipelineModel, comments: DataFrame, keep: list[str]) -
 def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the ``toxic`` classifier (200 buckets) and score every comment row."""
     model = toxicity_classifier_model(spark, data_dir)
-    return score_comments(model, _text(spark, data_dir, "comment_id", "comment_text"),
+    return score_comments(model, _comments(spark, data_dir, "comment_id", "comment_text"),
                           ["comment_id"])
 
 
 def toxicity_scoring_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score not-yet-labelled comments with one classifier per label; stored as a table."""
     comments = tables.comments(spark, data_dir)
-    cleaned = clf.sized_for_fitting(cleaned_for_training(comments)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    cleaned = cleaned_for_training(comments).persist(StorageLevel.MEMORY_AND_DISK)
     unlabelled = F.lit(True)
     for t in LABELS:
         unlabelled = unlabelled & F.col(t).isNull()

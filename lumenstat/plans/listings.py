@@ -9,6 +9,8 @@ SQL over a ``listings`` view and serve as independent checks.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -20,6 +22,8 @@ from lumenstat.sources import tables
 from lumenstat.sources.csv_files import read_positional
 from lumenstat.sources.sinks import write_summary, write_table
 
+LOG = logging.getLogger(__name__)
+
 # --------------------------------------------------------------------------- helpers
 
 
@@ -317,12 +321,14 @@ def price_quarantine_job(spark: SparkSession, listings: DataFrame, output_root:
 
     One write partitioned by ``status`` produces both: ``status=accepted`` is the
     clean listings table (valid price), ``status=rejected`` the quarantine with
-    every field as read plus ``reason``.  Returns the two folders and the counts.
+    every field as read plus ``reason``.  Returns the two folders and the counts,
+    which are logged too.
     """
     tagged = _quarantine_tags(listings)
     write_table(tagged, output_root, partition_by=["status"])
     stored = spark.read.parquet(output_root)
     counts = {r["status"]: r["count"] for r in stored.groupBy("status").count().collect()}
+    LOG.info("Prices: %d lines accepted, %d rejected", counts.get("accepted", 0), counts.get("rejected", 0))
     return {"clean": f"{output_root}/status=accepted",
             "quarantine": f"{output_root}/status=rejected",
             "accepted": counts.get("accepted", 0), "rejected": counts.get("rejected", 0)}

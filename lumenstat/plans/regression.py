@@ -8,6 +8,8 @@ so only coefficients and metrics reach the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -26,6 +28,8 @@ from lumenstat.sources import tables
 from lumenstat.sources.csv_files import read_headerless
 from lumenstat.sources.sinks import write_table
 
+LOG = logging.getLogger(__name__)
+
 FEATURES = tables.FEATURES
 KEY = "row_id"
 
@@ -57,8 +61,9 @@ def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_vector(df: DataFrame) -> DataFrame:
-    """Add ``features = [f1..f10]`` as an array column."""
-    return df.withColumn("features", F.array(*[F.col(c) for c in FEATURES]))
+    """Add ``features = [f1..f10]`` as an array column that states its width."""
+    return (df.withColumn("features", F.array(*[F.col(c) for c in FEATURES]))
+            .withMetadata("features", {"ml_attr": {"num_attrs": len(FEATURES)}}))
 
 
 def holdout_estimator() -> GradientDescentRegression:
@@ -133,7 +138,7 @@ def holdout_regression_job(usable: DataFrame, output_dir: str | None = None):
 
     Returns ``(predictions, report)``: predictions ``(row_id, target,
     prediction)`` for the test rows (written to ``output_dir`` when given) and a
-    one-row report ``(train_rows, test_rows, rmse)``.
+    one-row report ``(train_rows, test_rows, rmse)``, which is logged too.
     """
     usable = usable.persist(StorageLevel.MEMORY_AND_DISK)
     split = ordered_holdout(usable, KEY, 0.8)
@@ -152,6 +157,7 @@ def holdout_regression_job(usable: DataFrame, output_dir: str | None = None):
         write_table(predictions, output_dir)
         predictions = predictions.sparkSession.read.parquet(output_dir)
     error = rmse(predictions, "target", "prediction").first()["rmse"]
+    LOG.info("Holdout: %d rows to train, %d to test, RMSE %s", counts["train_rows"], counts["test_rows"], error)
     report = usable.sparkSession.createDataFrame(
         [(int(counts["train_rows"]), int(counts["test_rows"]), error)],
         "train_rows bigint, test_rows bigint, rmse double")
@@ -210,9 +216,10 @@ def gd_estimator_job(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def gd_estimator_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable row scored by the saved no-intercept pipeline."""
+    """Every usable row scored by the saved no-intercept pipeline; the log shows the first 20."""
     model_dir = work_dir(spark, "gd_estimator_job")
-    gd_estimator_job(spark, data_dir, model_dir)
+    _, preview = gd_estimator_job(spark, data_dir, model_dir)
+    LOG.info("First scored rows:\n%s", preview.toPandas().to_string(index=False))
     usable = usable_rows(spark, data_dir)
     return PipelineModel.load(model_dir).transform(usable).select(KEY, "target", "prediction")
 

@@ -23,18 +23,6 @@ COMMENT_COLUMNS = ["comment_id", "comment_text", *LABELS, "page_id", "posted_at"
 FEATURES = [f"f{j}" for j in range(1, 11)]
 
 
-def spread_narrow_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster when the scan has fewer partitions than cores.
-
-    A small table stored as one Parquet row group is read by a single task; jobs
-    with heavy per-row work (tokenising text) would then use one core.  Large
-    inputs already arrive in many splits and are left untouched, so this adds no
-    shuffle at scale.
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -161,16 +161,16 @@ def test_estimator_job_preview_is_first_rows(spark, small_dir):
     assert first == sorted(r.row_id for r in scored.select("row_id").collect())[:20]
 
 
-def test_wide_vectors_use_the_same_moments(spark):
-    from lumenstat.operators import regression as reg
+@pytest.mark.parametrize("d", [4, 28])
+@pytest.mark.parametrize("moments", ["pairwise", "matrix"])
+def test_both_ways_to_moments_fit_any_width(spark, moments, d):
     rng = np.random.default_rng(11)
-    d = reg.WIDE + 4
     x = rng.normal(size=(400, d)) * rng.uniform(0.5, 3, d) + rng.normal(size=d)
     x[:, 3] = 2.5                      # a constant column
     y = x @ rng.normal(size=d) + 7 + rng.normal(size=400)
     df = spark.createDataFrame([([float(v) for v in r], float(t)) for r, t in zip(x, y)],
                                "features array<double>, label double")
-    wide = GradientDescentRegression(maxIter=50, stepSize=0.001).fit(df)
+    wide = GradientDescentRegression(maxIter=50, stepSize=0.001, moments=moments).fit(df)
     xi = np.c_[x, np.ones(len(x))]
     theta = np.zeros(d + 1)
     for _ in range(50):
@@ -179,22 +179,6 @@ def test_wide_vectors_use_the_same_moments(spark):
     assert wide.getIntercept() == pytest.approx(theta[d], rel=1e-7)
 
 
-def test_widest_narrow_path_fits(spark):
-    from lumenstat.operators import regression as reg
-    rng = np.random.default_rng(12)
-    d = reg.WIDE
-    x = rng.normal(size=(300, d))
-    y = x @ rng.normal(size=d) + 3
-    df = spark.createDataFrame([([float(v) for v in r], float(t)) for r, t in zip(x, y)],
-                               "features array<double>, label double")
-    model = GradientDescentRegression(maxIter=20, stepSize=0.01).fit(df)
-    xi = np.c_[x, np.ones(len(x))]
-    theta = np.zeros(d + 1)
-    for _ in range(20):
-        theta -= 0.02 * (xi.T @ (xi @ theta - y)) / len(x)
-    assert model.getCoefficients() == pytest.approx(list(theta[:d]), rel=1e-8, abs=1e-10)
-
-
 def test_estimator_job_reaches_no_intercept_least_squares(spark, small_dir):
     rows, x, y = _usable_numpy(spark, small_dir)
     w = np.linalg.lstsq(x, y, rcond=None)[0]
