@@ -203,7 +203,10 @@ def apart(texts: DataFrame, bands: DataFrame, groups: DataFrame, sets: DataFrame
             edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
             for start, stop in zip(edges, edges[1:], strict=False):
                 part = rows.slice(start, stop - start)
-                hashes, bounds = shingle_sets(part.column("text").cast(pa.binary()).to_pylist())
+                # Sets are made from slices of text, which take far more memory than the sets.
+                sets = [shingle_sets(texts) for _, texts in text_chunks(iter([part]))]
+                hashes = np.concatenate([h for h, _ in sets])
+                bounds = np.cumsum([0, *np.concatenate([np.diff(b) for _, b in sets])])
                 own, inner, group, doc = (part.column(c).to_numpy(zero_copy_only=False) for c in fields)
                 a, b = pairs_apart(block[start:stop], own, inner, group)
                 both, size = shared_shingles(hashes, bounds)[a, b], np.diff(bounds)

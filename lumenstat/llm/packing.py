@@ -15,11 +15,11 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from lumenstat.llm.common import Stage, text_chunks
@@ -138,34 +138,34 @@ def pack(pieces: DataFrame, stage: Stage, capacity: int = CAPACITY,
          group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces ``(doc_id, piece, length, ...)``.
 
-    ``doc_id`` and ``piece`` together must be unique.  Sequence ids are unique but not
-    dense.  An empty table gives no rows.
+    Every row gets a place of its own, also repeated rows and those without ``doc_id``.
+    Sequence ids are unique but not dense.  An empty table gives no rows.
     """
-    keys = pieces.select("doc_id", "piece", "length")
-    schema = "doc_id long, piece int, length long, sequence_id long, offset long, open boolean"
+    schema = StructType([*pieces.schema, *(StructField(name, kind) for name, kind in (
+        ("sequence_id", LongType()), ("offset", LongType()), ("open", BooleanType())))])
 
     def packer(turn: int, last: bool):
-        def run(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(["length", "doc_id", "piece"], ascending=False, ignore_index=True)
+        def run(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by([(name, "descending") for name in ("length", "doc_id", "piece")])
             lengths = rows["length"].to_numpy()
             bins, offsets, room = best_fit(lengths, capacity)
             certified = last or len(room) == lower_bound(lengths, capacity)
             # Turn, group and bin together name a sequence.
-            first = (turn << 56) + (int(rows["group"].iloc[0]) << 24)
-            return pd.DataFrame({"doc_id": rows["doc_id"], "piece": rows["piece"], "length": lengths,
-                                 "sequence_id": first + bins, "offset": offsets,
-                                 "open": (room[bins] > 0) & (not certified)})
+            first = (turn << 56) + (rows["group"][0].as_py() << 24)
+            return (rows.drop_columns("group").append_column("sequence_id", pa.array(first + bins))
+                    .append_column("offset", pa.array(offsets))
+                    .append_column("open", pa.array((room[bins] > 0) & (not certified))))
         return run
 
-    done, turn, last = [], 0, False
+    done, left_over, turn, last = [], pieces, 0, False
     groups = -(-pieces.count() // group_pieces) or 1
     while True:
         last = last or groups == 1
-        packed = stage(keys.withColumn("group", F.pmod(F.xxhash64(F.lit(turn), "doc_id", "piece"), F.lit(groups)))
-                       .groupBy("group").applyInPandas(packer(turn, last), schema), f"packed-{turn}")
-        done.append(packed.where("not open").drop("open", "length"))
-        keys = packed.where("open").select("doc_id", "piece", "length")
-        left = keys.count()
+        packed = stage(left_over.withColumn("group", F.pmod(F.xxhash64(F.lit(turn), "doc_id", "piece"), F.lit(groups)))
+                       .groupBy("group").applyInArrow(packer(turn, last), schema), f"packed-{turn}")
+        done.append(packed.where("not open").drop("open"))
+        left_over = packed.where("open").select(*pieces.columns)
+        left = left_over.count()
         if not left:
             break
         # What is left over meets pieces of other groups; groups never grow beyond their size.
@@ -174,7 +174,7 @@ def pack(pieces: DataFrame, stage: Stage, capacity: int = CAPACITY,
     places = done[0]
     for more in done[1:]:
         places = places.unionByName(more)
-    return pieces.join(places, ["doc_id", "piece"])
+    return places
 
 
 def pack_documents(docs: DataFrame, stage: Stage, tokenizer_file: str | None = None) -> DataFrame:

@@ -103,6 +103,20 @@ def test_pieces_equal_the_library(make_docs, odd_texts):
         assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.decoded == model.decode(ids)
 
 
+def test_packing_places_every_row(spark, stage_for):
+    """Repeated pieces and pieces of documents without an id each get a place of their own."""
+    rows = [(i, 0, n) for i, n in ((1, 5), (1, 5), (None, 7), (None, 3), (2**60 + 1, 9), (3, 1))]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    got = packing.pack(pieces, stage_for(), capacity=10, group_pieces=2).collect()
+    assert sorted(map(str, rows)) == sorted(str((r.doc_id, r.piece, r.length)) for r in got)
+    used = {}
+    for r in sorted(got, key=lambda r: r.offset):
+        assert r.offset == used.get(r.sequence_id, 0)
+        used[r.sequence_id] = r.offset + r.length
+    assert max(used.values()) <= 10
+    assert not packing.pack(pieces.limit(0), stage_for()).collect()
+
+
 def test_packing(make_docs, stage_for, odd_texts, text):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
