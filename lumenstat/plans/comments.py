@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from lumenstat.operators import classification as clf
 from lumenstat.operators.auc import binned_auc, exact_auc
 from lumenstat.operators.text_features import (bucket_document_frequency, idf,
                                                nonzero_entries, term_counts, vector_entries)
-from lumenstat.session import work_dir
+from lumenstat.session import cached, work_dir
 from lumenstat.sources import tables
 from lumenstat.sources.csv_files import read_with_header, write_text
 from lumenstat.sources.sinks import write_table
@@ -100,7 +99,7 @@ def bucket_idf(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATU
 
 def comment_tfidf(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
     """The set of ``(comment_id, bucket, weight)``, weight = count * idf, for positive counts."""
-    counts = _counts(spark, data_dir, num_features).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = _counts(spark, data_dir, num_features)
     weighted = idf("raw_features", "features").fit(counts).transform(counts)
     return nonzero_entries(weighted, ["comment_id"], "raw_features", "features",
                            value_name="weight").distinct()
@@ -331,12 +330,15 @@ def cleaned_for_training(corpus: DataFrame) -> DataFrame:
 
 
 def sweep(spark: SparkSession, cleaned: DataFrame, labels=LABELS, grid=clf.GRID,
-          refit: bool = False):
-    """Cross-validate every label on the same cleaned rows; returns metrics and results."""
-    cleaned = clf.with_hashed_counts(cleaned, grid)
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    results = clf.cross_validate_many({t: clf.labelled_rows(cleaned, t) for t in labels}, grid,
-                                      refit=refit, prehashed=True)
+          refit: bool = False, max_fits: int = clf.MAX_FITS):
+    """Cross-validate every label on the same cleaned rows; returns metrics and results.
+
+    Only the hashed counts are cached, and ``max_fits`` models are fitted at once.
+    """
+    hashed = clf.with_hashed_counts(cleaned, grid).drop("filtered")
+    with cached(hashed) as rows:
+        results = clf.cross_validate_many({t: clf.labelled_rows(rows, t) for t in labels}, grid,
+                                          refit=refit, max_workers=max_fits, prehashed=True)
     rows = [row for t in labels for row in clf.grid_rows(results[t], t)]
     table = spark.createDataFrame(rows, "target string, num_features int, auc double")
     return table, results
@@ -395,8 +397,9 @@ def toxicity_classifier_model(spark: SparkSession, data_dir: str, target: str =
                               num_features: int = NUM_FEATURES) -> PipelineModel:
     """Fit the TF-IDF classifier of ``target`` on all its labelled comment rows."""
     cleaned = cleaned_for_training(tables.comments(spark, data_dir))
-    rows = clf.labelled_rows(cleaned, target)
-    return clf.fit_classifier(rows.persist(StorageLevel.MEMORY_AND_DISK), num_features)
+    hashed = clf.with_hashed_counts(clf.labelled_rows(cleaned, target), [num_features])
+    with cached(hashed.select("label", clf.hashed_col_name(num_features))) as rows:
+        return clf.fit_on_counts(rows, num_features)
 
 
 def score_comments(model: PipelineModel, comments: DataFrame, keep: list[str]) -> DataFrame:
@@ -415,13 +418,13 @@ def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scoring_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score not-yet-labelled comments with one classifier per label; stored as a table."""
     comments = tables.comments(spark, data_dir)
-    cleaned = cleaned_for_training(comments).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = cleaned_for_training(comments)
     unlabelled = F.lit(True)
     for t in LABELS:
         unlabelled = unlabelled & F.col(t).isNull()
     scored = clean_corpus(comments.where(unlabelled).select("comment_id", "comment_text"))
-    with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
-        futures = {t: pool.submit(clf.fit_classifier, clf.labelled_rows(cleaned, t),
+    with cached(cleaned) as rows, ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
+        futures = {t: pool.submit(clf.fit_classifier, clf.labelled_rows(rows, t),
                                   NUM_FEATURES, "filtered", f"_{t}") for t in LABELS}
         models = {t: f.result() for t, f in futures.items()}
     for t in LABELS:

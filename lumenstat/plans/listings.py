@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -413,16 +413,11 @@ FROM listings
 # --------------------------------------------------------------------------- stored state
 
 
-def export_files(listings: DataFrame) -> list[str]:
-    """The export files present in ``listings`` (file names only, one row each)."""
-    return sorted(r[0] for r in listings.select("source_file").distinct().collect())
-
-
 def merge_latest(spark: SparkSession, listings: DataFrame, state_root: str,
-                 deliveries: list[list[str]] | None = None) -> DataFrame:
+                 deliveries: list[Column] | None = None) -> DataFrame:
     """Merge deliveries of export files into the current-state table at ``state_root``.
 
-    Each delivery (a list of files) is merged in one job, which rewrites the
+    Each delivery (a condition on the lines, true for whole files) is merged in one job, which rewrites the
     state once however many files it holds; by default everything present is
     one delivery.  Files already merged (also by an earlier, interrupted run)
     are skipped.  Returns the final state: the newest capture of every listing.
@@ -431,8 +426,8 @@ def merge_latest(spark: SparkSession, listings: DataFrame, state_root: str,
     table = CurrentStateTable(spark, state_root, key="listing_id",
                               order_cols=["scraped_at", "source_file", "line_no"],
                               value_cols=["host_id", "price"])
-    for files in deliveries if deliveries is not None else [export_files(listings)]:
-        table.merge(listings.where(F.col("source_file").isin(files)))
+    for delivered in deliveries if deliveries is not None else [F.lit(True)]:
+        table.merge(listings.where(delivered))
     return table.snapshot()
 
 
@@ -441,8 +436,8 @@ def listing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     one job; then the newest one comes again, which changes nothing."""
     listings = tables.listings(spark, data_dir, ["listing_id", "host_id", "price", "scraped_at",
                                                  "source_file", "line_no"])
-    files = export_files(listings)
-    deliveries = [files, files[-1:]]
+    newest = listings.agg(F.max("source_file")).first()[0]
+    deliveries = [F.lit(True), F.col("source_file") == newest]
     state = merge_latest(spark, listings, work_dir(spark, "listing_latest"), deliveries)
     return state.select("listing_id", "host_id", "price", "scraped_at", "source_file", "line_no")
 

@@ -9,8 +9,11 @@ invents a machine-local one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "lumenstat",
@@ -56,6 +59,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_base(spark)}/lumenstat/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in the executors' caches for as long as the block runs."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the (possibly distributed) file system."""
     jvm = spark.sparkContext._jvm

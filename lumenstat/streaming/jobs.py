@@ -18,7 +18,7 @@ from lumenstat.functions.text import clean_text
 from lumenstat.operators.classification import positive_probability
 from lumenstat.plans.listings import utc_day
 from lumenstat.sources.tables import FEATURES
-from lumenstat.streaming.sinks import file_stream, latest_per_key, read_sink, run_to_end
+from lumenstat.streaming.sinks import BATCH_BYTES, current_rows, file_stream, read_sink, run_to_end
 
 # Lines may arrive up to this much older than the newest line seen and still count.
 # A watermark drops what lies on it, so it trails by a little more.
@@ -26,7 +26,7 @@ PRICE_LATENESS = "21 days 1 second"
 
 
 def stream_price_moments(spark: SparkSession, source_dir: str, sink_dir: str,
-                         checkpoint_dir: str, max_files: int = 1,
+                         checkpoint_dir: str, max_bytes: int = BATCH_BYTES,
                          state_partitions: int | None = None) -> DataFrame:
     """Running ``(day, n, mean, var_pop)`` of valid prices per UTC capture day.
 
@@ -34,7 +34,7 @@ def stream_price_moments(spark: SparkSession, source_dir: str, sink_dir: str,
     dropped by a deduplication state kept until the watermark passes the
     line's capture time.  The per-day aggregate keeps one small buffer per day.
     """
-    lines = file_stream(spark, source_dir, max_files).select(
+    lines = file_stream(spark, source_dir, max_bytes).select(
         "source_file", "line_no", "scraped_at", "price")
     distinct = (lines.withWatermark("scraped_at", PRICE_LATENESS)
                      .dropDuplicates(["source_file", "line_no", "scraped_at"]))
@@ -45,15 +45,15 @@ def stream_price_moments(spark: SparkSession, source_dir: str, sink_dir: str,
                           F.var_pop("value").alias("var_pop")))
     run_to_end(daily, sink_dir, checkpoint_dir, output_mode="update",
                state_partitions=state_partitions)
-    return latest_per_key(spark, sink_dir, "day date, n bigint, mean double, var_pop double",
+    return current_rows(spark, sink_dir, "day date, n bigint, mean double, var_pop double",
                           ["day"])
 
 
 def stream_feature_scoring(spark: SparkSession, source_dir: str, sink_dir: str,
                            checkpoint_dir: str, weights: list[float], intercept: float,
-                           max_files: int = 1, state_partitions: int | None = None) -> DataFrame:
+                           max_bytes: int = BATCH_BYTES, state_partitions: int | None = None) -> DataFrame:
     """Score arriving feature rows with a linear model; a row_id is scored once."""
-    rows = file_stream(spark, source_dir, max_files).select("row_id", *FEATURES)
+    rows = file_stream(spark, source_dir, max_bytes).select("row_id", *FEATURES)
     fresh = rows.dropDuplicates(["row_id"])
     scored = fresh.select("row_id", linear_score([F.col(c) for c in FEATURES], weights,
                                                  intercept).alias("prediction"))
@@ -62,10 +62,10 @@ def stream_feature_scoring(spark: SparkSession, source_dir: str, sink_dir: str,
 
 
 def stream_comment_scoring(spark: SparkSession, model_dir: str, source_dir: str, sink_dir: str,
-                           checkpoint_dir: str, max_files: int = 1) -> DataFrame:
+                           checkpoint_dir: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Score arriving comments with a stored classifier (every row read is scored)."""
     model = PipelineModel.load(model_dir)
-    comments = file_stream(spark, source_dir, max_files).select(
+    comments = file_stream(spark, source_dir, max_bytes).select(
         "comment_id", "comment_text", "posted_at")
     scored = model.transform(clean_text(comments)).select(
         "comment_id", "posted_at", positive_probability("probability").alias("probability"))
@@ -75,19 +75,19 @@ def stream_comment_scoring(spark: SparkSession, model_dir: str, source_dir: str,
 
 
 def stream_page_label_counts(spark: SparkSession, source_dir: str, sink_dir: str,
-                             checkpoint_dir: str, max_files: int = 1,
+                             checkpoint_dir: str, max_bytes: int = BATCH_BYTES,
                              state_partitions: int | None = None) -> DataFrame:
     """Running per-page counts of comments, labelled comments and toxic comments.
 
     Every row counts, late or repeated; the state is three counters per page.
     """
-    comments = file_stream(spark, source_dir, max_files).select("page_id", "toxic")
+    comments = file_stream(spark, source_dir, max_bytes).select("page_id", "toxic")
     counts = comments.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_if(F.col("toxic").isin("0", "1")).alias("labelled"),
         F.count_if(F.col("toxic") == "1").alias("toxic"))
     run_to_end(counts, sink_dir, checkpoint_dir, output_mode="update",
                state_partitions=state_partitions)
-    return latest_per_key(spark, sink_dir,
+    return current_rows(spark, sink_dir,
                           "page_id bigint, comments bigint, labelled bigint, toxic bigint",
                           ["page_id"])

@@ -1,7 +1,7 @@
 """Shared pieces of the streaming jobs: file sources and exactly-once sinks.
 
 Sources are folders of Parquet files that grow as data arrives; a stream reads
-them oldest first, ``max_files`` files per micro-batch.
+them oldest first, up to ``max_bytes`` per micro-batch.
 
 Sinks are written from ``foreachBatch``: every micro-batch goes to its own
 ``batch_id=<n>`` partition with dynamic overwrite.  Structured Streaming replays
@@ -10,25 +10,32 @@ partial output instead of adding to it, and the checkpoint makes sure no batch
 is skipped: no lost and no doubled rows.
 
 For aggregations in ``update`` mode each batch holds the new values of the keys
-it touched; :func:`latest_per_key` reads the newest value of every key.
+it touched; :func:`current_rows` folds them into a snapshot with one row per key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lumenstat.session import hadoop_path_exists
+from lumenstat.session import hadoop_list_dirs, hadoop_path_exists
 
+#: Input of a micro-batch; a file is never split.
+BATCH_BYTES = 10 * 2**30
 
-def file_stream(spark: SparkSession, source_dir: str, max_files: int = 1) -> DataFrame:
+#: Keeps the state of a stream off the JVM heap.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def file_stream(spark: SparkSession, source_dir: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """A streaming frame over the Parquet files of ``source_dir``."""
     schema = spark.read.parquet(source_dir).schema
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files)
+            .option("maxBytesPerTrigger", max_bytes)
             .parquet(source_dir))
 
 
@@ -51,10 +58,12 @@ def run_to_end(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
     query first starts, after which the checkpoint keeps it.
     """
     spark = stream.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    wanted = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
     if state_partitions:
-        spark.conf.set(key, str(state_partitions))
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         query = (stream.writeStream.outputMode(output_mode)
                  .foreachBatch(batch_writer(sink_dir))
@@ -62,7 +71,8 @@ def run_to_end(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                  .trigger(availableNow=True)
                  .start())
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     query.awaitTermination()
     return query
 
@@ -75,11 +85,27 @@ def read_sink(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(sink_dir)
 
 
-def latest_per_key(spark: SparkSession, sink_dir: str, schema: str,
-                   keys: Sequence[str]) -> DataFrame:
-    """The newest row of every key from an update-mode sink."""
-    rows = read_sink(spark, sink_dir, schema)
-    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
-    best = F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__v.{c}").alias(c)
-                                                         for c in values])
+def current_rows(spark: SparkSession, sink_dir: str, schema: str,
+                 keys: Sequence[str]) -> DataFrame:
+    """The newest row of every key of an update-mode sink, from a snapshot beside the sink.
+
+    Batches that came after the last complete snapshot are folded into a new one, so no
+    batch is read twice.  Older snapshots and their batches are no longer needed.
+    """
+    root = f"{sink_dir}-current"
+    complete = [name for name in hadoop_list_dirs(spark, root)
+                if hadoop_path_exists(spark, f"{root}/{name}/_SUCCESS")]
+    rows, full = read_sink(spark, sink_dir, schema), f"{schema}, batch_id bigint"
+    stored = None
+    if complete:
+        stored = spark.read.schema(full).parquet(f"{root}/{complete[-1]}")
+        rows = rows.where(F.col("batch_id") > int(complete[-1].split("-")[0]))
+    last = rows.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        values = [c for c in rows.columns if c not in keys]
+        best = F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
+        path = f"{root}/{last:012d}-{uuid.uuid4().hex[:8]}"
+        (rows if stored is None else stored.unionByName(rows)).groupBy(*keys).agg(best).select(
+            *keys, *[F.col(f"__v.{c}").alias(c) for c in values]).write.parquet(path)
+        stored = spark.read.schema(full).parquet(path)
+    return (rows if stored is None else stored).drop("batch_id")

@@ -41,7 +41,8 @@ def test_current_state_any_order_and_idempotent(spark, scratch):
     orders = [[["f1"], ["f2"], ["f3"]], [["f3"], ["f2"], ["f1"]], [["f2", "f3"], ["f1", "f2"]],
               None]
     for k, order in enumerate(orders):
-        state = L.merge_latest(spark, df, f"{scratch}/s{k}", order)
+        files = order and [F.col("source_file").isin(names) for names in order]
+        state = L.merge_latest(spark, df, f"{scratch}/s{k}", files)
         assert rows_of(state.select(*df.columns).collect()) == expected
 
 
@@ -53,7 +54,7 @@ def test_current_state_resumes(spark, scratch):
     # A new run over the same folder (as after a stop) only merges what is missing.
     again = CurrentStateTable(spark, f"{scratch}/r", "listing_id",
                               ["scraped_at", "source_file", "line_no"], ["host_id", "price"])
-    assert again.merged_files() == {"f1"}
+    assert rows_of(again.merged_files().collect()) == [("f1",)]
     v = again.merge(df)
     assert again.merge(df) == v
     assert rows_of(again.snapshot().select(*df.columns).collect()) == rows_of(_expected(df).collect())
@@ -149,7 +150,7 @@ def test_unfinished_commit_is_ignored(spark, scratch):
     assert table.latest_version() == 1
     table.merge(df)
     assert table.latest_version() == 2
-    assert table.merged_files() == {"f1", "f2", "f3"}
+    assert rows_of(table.merged_files().collect()) == [("f1",), ("f2",), ("f3",)]
 
 
 def test_stream_comment_scoring_equals_batch(spark, small_dir, scratch):
@@ -166,3 +167,23 @@ def test_stream_comment_scoring_equals_batch(spark, small_dir, scratch):
     got = jobs.stream_comment_scoring(spark, model_dir, src, sink, ckpt)
     batch = C.score_comments(PipelineModel.load(model_dir), df, ["comment_id", "posted_at"])
     assert rows_of(got.collect()) == rows_of(batch.collect())
+
+
+def test_sink_snapshot_holds_one_row_per_key(spark, scratch):
+    import os
+    from lumenstat.streaming.sinks import batch_writer, current_rows
+    sink, schema = f"{scratch}/sink", "page_id bigint, comments bigint"
+    assert current_rows(spark, sink, schema, ["page_id"]).count() == 0
+    write = batch_writer(sink)
+    write(spark.createDataFrame([(1, 1), (2, 1)], schema), 0)
+    write(spark.createDataFrame([(1, 4)], schema), 1)
+    assert rows_of(current_rows(spark, sink, schema, ["page_id"]).collect()) == [(1, 4), (2, 1)]
+    write(spark.createDataFrame([(3, 1), (2, 7)], schema), 2)
+    # Imitate a run that stopped while writing a snapshot.
+    os.mkdir(f"{sink}-current/000000000009-stopped")
+    expected = [(1, 4), (2, 7), (3, 1)]
+    assert rows_of(current_rows(spark, sink, schema, ["page_id"]).collect()) == expected
+    folders = sorted(os.listdir(f"{sink}-current"))
+    assert len(folders) == 3 and spark.read.parquet(f"{sink}-current/{folders[1]}").count() == 3
+    assert rows_of(current_rows(spark, sink, schema, ["page_id"]).collect()) == expected
+    assert sorted(os.listdir(f"{sink}-current")) == folders
