@@ -63,6 +63,9 @@ def blocks(html: str) -> list[Block]:
     """Cut a page into blocks of text in page order."""
     found: list[Block] = []
     parts: list[str] = []
+    aside: list[str] = []                               # text of parts inside a line that are not its own
+    unread: list[str] = []                              # such a part and the inline elements open in it
+    depth = 0                                           # of the stack where that part began
     links = 0
     stack: list[tuple[str, bool, bool]] = []            # element, inside an article, inside a part around it
     article = around = False
@@ -71,11 +74,13 @@ def blocks(html: str) -> list[Block]:
 
     def close() -> None:
         nonlocal links
-        if parts:
-            text = _SPACE.sub(" ", unescape("".join(parts))).strip()
+        for held, beside in ((parts, around), (aside, True)):
+            text = _SPACE.sub(" ", unescape("".join(held))).strip() if held else ""
             if text:
-                found.append(Block(text, links, article, around))
-            parts.clear()
+                found.append(Block(text, links, article, beside))
+                break
+        parts.clear()
+        aside.clear()
         links = 0
 
     while token := _TOKEN.match(html, at):
@@ -84,17 +89,22 @@ def blocks(html: str) -> list[Block]:
         if name is None:
             raw = token[0]
             if raw[:2] not in ("<!", "<?"):
-                parts.append(raw)
-                links += len(raw) * (linked > 0)
+                (aside if unread else parts).append(raw)
+                links += len(raw) * (linked > 0 and not unread)
             continue
         name = name.lower()
         if name in INLINE:
             if name == "br":
-                parts.append("\n")
+                (aside if unread else parts).append("\n")
             elif name == "a":
                 linked = 0 if token[1] else 1
-            if not NAMED.search(_named(token[3])):
-                continue
+            if name in unread and (token[1] or name == "a"):    # a link ends where the next one starts
+                del unread[len(unread) - 1 - unread[::-1].index(name):]
+            if not token[1] and name not in VOID and not token[3].endswith("/") and (
+                    unread or NAMED.search(_named(token[3]))):
+                depth = depth if unread else len(stack)
+                unread.append(name)
+            continue
         if name in HIDDEN and not token[1]:
             if not token[0].endswith("/>"):
                 end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(html, at)
@@ -108,9 +118,13 @@ def blocks(html: str) -> list[Block]:
                     del stack[i:]
                     linked = 0
                     break
+            if len(stack) < depth:
+                unread.clear()                          # without an end tag it ends with the block around it
         elif name not in VOID and not token[3].endswith("/"):
             if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == name:
                 _, article, around = stack.pop()         # their end tags may be left out
+                if len(stack) < depth:
+                    unread.clear()
             stack.append((name, article, around))
             # A header inside an article is the article's own.
             around = around or (name in AROUND and not (name == "header" and article)) or bool(NAMED.search(_named(token[3])))

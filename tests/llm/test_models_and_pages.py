@@ -112,6 +112,17 @@ def test_main_text(body, text):
     assert html_text.main_text(PAGE % body) == text
 
 
+@pytest.mark.parametrize("part", [
+    '<a class="share" href=/s>Share</a>', '<span class="ad">Buy <span>this</span> now</span>', '<img class="ad" src=x>',
+    '<a id="comments"/>', '<a class="promo" href=/p><div><p>Buy</p><p>now</p></div></a>'])
+def test_text_goes_on_after_a_marked_part_of_a_line(part):
+    page = PAGE % f"<article>{part}<p>One.</p><div>{part}<p>Two.</p><p>Three.</p></div></article>"
+    assert html_text.main_text(page) == "One.\n\nTwo.\n\nThree."
+    if "<div>" not in part:
+        assert html_text.main_text(PAGE % f"<article><p>One {part} line.<p>Two.</article>") == "One line.\n\nTwo."
+    assert html_text.main_text(PAGE % "<article><p>One. <span class=ad>Buy<p>Two.</article>") == "One.\n\nTwo."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<article>cut of&#x2014;f <b"), (4, "u", "<p"), (5, "u", "<<>><a b='")],
                                   "page_id long, url string, html string")
