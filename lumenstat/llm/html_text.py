@@ -23,7 +23,7 @@ from lumenstat.llm.common import text_chunks
 from lumenstat.sources.tables import read_table
 
 #: Elements whose content is never shown as text.
-HIDDEN = frozenset("script style noscript template iframe object svg math head title select textarea".split())
+HIDDEN = frozenset("script style noscript template iframe object svg math title select textarea".split())
 #: Elements around a page's text.
 AROUND = frozenset("nav header footer aside form button dialog menu".split())
 #: Words in class, id or role that name a part around the text.

@@ -123,6 +123,12 @@ def test_text_goes_on_after_a_marked_part_of_a_line(part):
     assert html_text.main_text(PAGE % "<article><p>One. <span class=ad>Buy<p>Two.</article>") == "One.\n\nTwo."
 
 
+@pytest.mark.parametrize("head", ["<head>%s</head><body>", "<head>%s<body>", "<head>%s", "%s"])
+def test_tags_of_the_head_may_be_left_out(head):
+    head %= "<meta charset=utf-8><title>T</title><style>p{}</style><link rel=icon href=i>"
+    assert html_text.main_text(f"<!doctype html><html>{head}<article><p>One.<p>Two.</article>") == "One.\n\nTwo."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<article>cut of&#x2014;f <b"), (4, "u", "<p"), (5, "u", "<<>><a b='")],
                                   "page_id long, url string, html string")
