@@ -26,9 +26,11 @@ from lumenstat.sources.tables import read_table
 HIDDEN = frozenset("script style noscript template iframe object svg math title select textarea".split())
 #: Elements around a page's text.
 AROUND = frozenset("nav header footer aside form button dialog menu".split())
-#: Words in class, id or role that name a part around the text.
+#: Elements that hold the text itself; their names tell what else the page has.
+HOLDING = frozenset("html body main article".split())
+#: Words in class, id or role that name a part around the text, unless they say that there is one or none.
 NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
     r"subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|share|social|related|comments?|"
     r"disqus|respond|replies|complementary|contentinfo|search|login|pagination|pager)(?=$|[\s_-])", re.I)
 #: Elements inside a line of text; every other one starts a new block.
@@ -127,7 +129,8 @@ def blocks(html: str) -> list[Block]:
                     unread.clear()
             stack.append((name, article, around))
             # A header inside an article is the article's own.
-            around = around or (name in AROUND and not (name == "header" and article)) or bool(NAMED.search(_named(token[3])))
+            around = (around or (name in AROUND and not (name == "header" and article))
+                      or (name not in HOLDING and bool(NAMED.search(_named(token[3])))))
             article = article or name in ("article", "main")
     close()
     return found

@@ -129,6 +129,15 @@ def test_tags_of_the_head_may_be_left_out(head):
     assert html_text.main_text(f"<!doctype html><html>{head}<article><p>One.<p>Two.</article>") == "One.\n\nTwo."
 
 
+@pytest.mark.parametrize("tag", ["html", "body", "main", "article", "div"])
+@pytest.mark.parametrize("name", ["has-sidebar", "post no-sidebar", "with_comments"])
+def test_names_of_what_a_page_has_hide_no_text(tag, name):
+    page = f'<{tag} class="{name}"><main><p>One.<p>Two.</main><div class="sidebar"><p>Not this.</div></{tag}>'
+    assert html_text.main_text(page) == "One.\n\nTwo."
+    if tag != "div":
+        assert html_text.main_text(page.replace(name, "right-sidebar comments")) == "One.\n\nTwo."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<article>cut of&#x2014;f <b"), (4, "u", "<p"), (5, "u", "<<>><a b='")],
                                   "page_id long, url string, html string")
