@@ -1,7 +1,7 @@
 """Main text of web pages by two passes of rules over their blocks.
 
-The first pass decides each block by its length, its share of link text and its share of
-function words.  Short blocks that say too little stay open.  In the second pass they
+The first pass decides each block by its length and its share of link text, which hold for
+every language and for code and tables too.  Short blocks stay open.  In the second pass they
 take the label of the nearest decided block; between two kinds they count as text when
 the text is at least as near.  What stands in a menu, header, footer, sidebar, form,
 notice, advert or comment list is never text, however long it is, and what an article
@@ -30,7 +30,8 @@ AROUND = frozenset("nav header footer aside form button dialog menu".split())
 HOLDING = frozenset("html body main article".split())
 #: Words in class, id or role that name a part around the text, unless they say that there is one or none.
 NAMED = re.compile(
-    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
+    r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
     r"subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|share|social|related|comments?|"
     r"disqus|respond|replies|complementary|contentinfo|search|login|pagination|pager)(?=$|[\s_-])", re.I)
 #: Elements inside a line of text; every other one starts a new block.
@@ -38,14 +39,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Frequent function words of English, German, French and Spanish.
-FUNCTION_WORDS = frozenset(
-    "a an and are as at be by for from has he in is it of on or that the this to was were will with "
-    "auf aus das dem den der des die ein eine für ist im mit nicht sich und von zu "
-    "au avec ce dans de des du elle en est et il la le les ne pas par pour que qui sur un une "
-    "al con del el es las los no para por se su una y".split())
-
-LINKS_HIGH, LENGTH_LOW, WORDS_LOW = 0.5, 70, 0.15
+#: Share of link text above which a block is a list of links, and characters of a block that can stand alone.
+LINKS_HIGH, LENGTH_LOW = 0.5, 70
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -148,10 +143,7 @@ def decide(block: Block) -> bool | None:
         return True
     if block.link_chars > LINKS_HIGH * len(block.text):
         return False
-    if len(block.text) < LENGTH_LOW:
-        return None
-    words = block.text.lower().split()
-    return sum(w.strip(".,;:!?\"'()") in FUNCTION_WORDS for w in words) >= WORDS_LOW * len(words)
+    return True if len(block.text) >= LENGTH_LOW else None
 
 
 def main_text(html: str) -> str:

@@ -138,6 +138,16 @@ def test_names_of_what_a_page_has_hide_no_text(tag, name):
         assert html_text.main_text(page.replace(name, "right-sidebar comments")) == "One.\n\nTwo."
 
 
+@pytest.mark.parametrize("long", [
+    "Сегодня утром в городе открылась новая библиотека, где собраны книги на многих языках мира.",
+    "Dziś rano otwarto nową bibliotekę miejską, gdzie zebrano książki napisane wieloma językami świata.",
+    "今天早上城里新开了一家图书馆，" * 6,
+    "def area(width, height): return width * height; print(area(3, 4), area(5, 6), area(7, 8))",
+    "Berlin 3677472 891.1 Hamburg 1906411 755.1 München 1512491 310.7 Köln 1084831 405.0"])
+def test_long_blocks_of_any_language_are_text(long):
+    assert html_text.main_text(PAGE % f"<div><h1>1</h1><p>{long}</p><pre>{long}</pre></div>") == f"1\n\n{long}\n\n{long}"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<article>cut of&#x2014;f <b"), (4, "u", "<p"), (5, "u", "<<>><a b='")],
                                   "page_id long, url string, html string")
