@@ -4,13 +4,15 @@ The first pass decides each block by its length and its share of link text, whic
 every language and for code and tables too.  Short blocks stay open.  In the second pass they
 take the label of the nearest decided block; between two kinds they count as text when
 the text is at least as near.  What stands in a menu, header, footer, sidebar, form,
-notice, advert or comment list is never text, however long it is, and what an article
-element holds is text unless such a part surrounds it.
+notice, advert or comment list is never text, however long it is.  Inside an article
+element short blocks and single links, such as headings, are text as well; only bulleted
+lists that consist of links are decided there as they are elsewhere.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -54,6 +56,7 @@ class Block(NamedTuple):
     link_chars: int
     in_article: bool
     around: bool
+    bullets: int                                        # number of the bulleted list it is in, or 0
 
 
 def blocks(html: str) -> list[Block]:
@@ -64,8 +67,9 @@ def blocks(html: str) -> list[Block]:
     unread: list[str] = []                              # such a part and the inline elements open in it
     depth = 0                                           # of the stack where that part began
     links = 0
-    stack: list[tuple[str, bool, bool]] = []            # element, inside an article, inside a part around it
+    stack: list[tuple[str, bool, bool, int]] = []       # element, and the three below as they were before it
     article = around = False
+    bullets = lists = 0
     linked = 0
     at = 0
 
@@ -74,7 +78,7 @@ def blocks(html: str) -> list[Block]:
         for held, beside in ((parts, around), (aside, True)):
             text = _SPACE.sub(" ", unescape("".join(held))).strip() if held else ""
             if text:
-                found.append(Block(text, links, article, beside))
+                found.append(Block(text, links, article, beside, bullets))
                 break
         parts.clear()
         aside.clear()
@@ -111,7 +115,7 @@ def blocks(html: str) -> list[Block]:
         if token[1]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
-                    _, article, around = stack[i]
+                    _, article, around, bullets = stack[i]
                     del stack[i:]
                     linked = 0
                     break
@@ -119,14 +123,17 @@ def blocks(html: str) -> list[Block]:
                 unread.clear()                          # without an end tag it ends with the block around it
         elif name not in VOID and not token[3].endswith("/"):
             if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == name:
-                _, article, around = stack.pop()         # their end tags may be left out
+                _, article, around, bullets = stack.pop()       # their end tags may be left out
                 if len(stack) < depth:
                     unread.clear()
-            stack.append((name, article, around))
+            stack.append((name, article, around, bullets))
             # A header inside an article is the article's own.
             around = (around or (name in AROUND and not (name == "header" and article))
                       or (name not in HOLDING and bool(NAMED.search(_named(token[3])))))
             article = article or name in ("article", "main")
+            if name in ("ul", "ol"):
+                lists += 1
+                bullets = lists if name == "ul" else 0
     close()
     return found
 
@@ -135,11 +142,11 @@ def _named(attributes: str) -> str:
     return " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m))) if "=" in attributes else ""
 
 
-def decide(block: Block) -> bool | None:
-    """First pass: text, not text, or too short to tell."""
+def decide(block: Block, link_list: bool) -> bool | None:
+    """First pass: text, not text, or too short to tell.  ``link_list``: it is in a bulleted list of links."""
     if block.around:
         return False
-    if block.in_article:
+    if block.in_article and not link_list:
         return True
     if block.link_chars > LINKS_HIGH * len(block.text):
         return False
@@ -149,7 +156,11 @@ def decide(block: Block) -> bool | None:
 def main_text(html: str) -> str:
     """Text blocks of a page, joined by an empty line."""
     found = blocks(html)
-    first = [decide(b) for b in found]
+    chars, links = Counter(), Counter()
+    for b in found:
+        chars[b.bullets] += len(b.text)
+        links[b.bullets] += b.link_chars
+    first = [decide(b, b.bullets > 0 and links[b.bullets] > LINKS_HIGH * chars[b.bullets]) for b in found]
     n = len(found)
     # Distance to the nearest decided block of each kind on either side.
     near = {True: [n + 1] * n, False: [n + 1] * n}

@@ -148,6 +148,12 @@ def test_long_blocks_of_any_language_are_text(long):
     assert html_text.main_text(PAGE % f"<div><h1>1</h1><p>{long}</p><pre>{long}</pre></div>") == f"1\n\n{long}\n\n{long}"
 
 
+def test_link_lists_in_an_article():
+    page = PAGE % ("<article><h1><a href=/1>Title</a></h1><p>One.</p><ul><li><a href=/2>Next</a><li><a href=/3>Last one</a> (3)</ul>"
+                   "<ul><li><a href=/4>Two</a><li><a href=/5>Three</a> is told at some length.</ul><ol><li><a href=/6>Four</a></ol></article>")
+    assert html_text.main_text(page) == "Title\n\nOne.\n\nTwo\n\nThree is told at some length.\n\nFour"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<article>cut of&#x2014;f <b"), (4, "u", "<p"), (5, "u", "<<>><a b='")],
                                   "page_id long, url string, html string")
