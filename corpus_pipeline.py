@@ -48,8 +48,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return packing.pack_documents(docs, Stage(spark, "pack"))
+    """Token ids of each piece of every document, and where it lies in the training sequences."""
+    return packing.pack_documents(docs, Stage(spark, "pack"), with_ids=True)
 
 
 STAGES = [

@@ -27,6 +27,8 @@ from lumenstat.sources.tables import read_table
 
 #: Tokens of a sequence, and pieces that are packed together.
 CAPACITY, GROUP_PIECES = 2048, 50_000
+#: The same for pieces that carry their ids: a task holds a whole group, up to about 80 MB of ids.
+GROUP_PIECES_WITH_IDS = 10_000
 
 #: Distinct pre-tokens that a task remembers; when there are more, it starts anew.
 TABLE_SIZE = 150_000
@@ -177,10 +179,12 @@ def pack(pieces: DataFrame, stage: Stage, capacity: int = CAPACITY,
     return places
 
 
-def pack_documents(docs: DataFrame, stage: Stage, tokenizer_file: str | None = None) -> DataFrame:
-    """Tokenise, cut and pack documents: one row per piece with its place."""
+def pack_documents(docs: DataFrame, stage: Stage, tokenizer_file: str | None = None,
+                   with_ids: bool = False) -> DataFrame:
+    """Tokenise, cut and pack documents: one row per piece with its place, and its packed ``ids`` if wanted."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(stage(cut_documents(docs, tokenizer_file), "pieces"), stage)
+    return pack(stage(cut_documents(docs, tokenizer_file, with_ids=with_ids), "pieces"), stage,
+                group_pieces=GROUP_PIECES_WITH_IDS if with_ids else GROUP_PIECES)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

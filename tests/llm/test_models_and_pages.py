@@ -169,3 +169,6 @@ def test_pipeline_on_odd_documents(spark, odd_dir):
         assert after.select("doc_id").exceptAll(docs.select("doc_id")).count() == 0, name
     packed = corpus_pipeline.run(spark, odd_dir)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+    # The result alone gives the sequences: every piece brings the ids for its place.
+    assert packed.count() > 0
+    assert packed.where("ids is null or length(ids) <> 4 * length or crc32(ids) <> ids_crc32").count() == 0
