@@ -1,10 +1,10 @@
-"""Suffix-array de-duplication over a sparse set of suffixes.
+"""De-duplication of long passages by a sparse set of suffixes.
 
 Of all suffixes only those are kept that start at a minimiser: the run of ``PREFIX``
 words with the smallest hash among all that fit into some window.  Every window holds
-one, chosen by its own words.  Sorting the suffixes by their first words brings equal
-beginnings next to each other.  Where neighbours come from different documents, the match
-is extended to the left and to the right as far as whole windows agree.
+one, chosen by its own words.  Suffixes meet by the hash of their first words; they are not
+sorted.  Where equal beginnings come from different documents, all windows around them are
+compared by hash.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from lumenstat.llm.repeats import digests, remove_repeats
 from lumenstat.llm.words import Words, least_in
 from lumenstat.sources.tables import read_table
 
-#: Words at the start of a suffix that are compared in sorting.
+#: Words at the start of a suffix that are hashed.
 PREFIX = 20
 
 
