@@ -1,13 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["listings", "comments", "features", "targets", "price_exports"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="lumenstat-test-ckpt-")
@@ -41,10 +37,3 @@ def odd_dir(data_root):
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con

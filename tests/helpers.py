@@ -1,6 +1,10 @@
 import datetime
 import math
 
+import duckdb
+
+TABLES = ["listings", "comments", "features", "targets", "price_exports"]
+
 
 def norm(v, digits=9):
     if isinstance(v, float):
@@ -73,3 +77,10 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
 
 def bucket(term: str, num_features: int) -> int:
     return murmur3_32(term.encode("utf-8")) % num_features
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    return con

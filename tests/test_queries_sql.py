@@ -4,8 +4,7 @@ import pytest
 
 from lumenstat.plans import comments, listings, regression
 
-from conftest import duck
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck
 
 CASES = [
     (listings.listing_price_stats, listings.LISTING_PRICE_STATS_SQL),

@@ -170,8 +170,7 @@ def test_long_form_with_many_buckets(spark, small_dir):
 
 
 def test_csv_roundtrip_times_are_utc_in_any_session_zone(spark, small_dir):
-    from conftest import duck
-    from helpers import assert_same_rows
+    from helpers import assert_same_rows, duck
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
         assert_same_rows(C.comment_csv_roundtrip(spark, small_dir), duck(small_dir),
