@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenstat.llm.common import Stage, block_links, connected_components, id_filter, text_chunks, whole_groups
-from lumenstat.llm.words import Words, mix, span_hashes
+from lumenstat.llm.words import Words, mix, part_hashes
 from lumenstat.sources.tables import read_table
 
 #: Words of a shingle, and shared per cent of the union that link two documents.
@@ -51,7 +51,7 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     short = np.flatnonzero((count > 0) & (count < SHINGLE))
     hashes = np.concatenate((
         words.grams(starts, SHINGLE),
-        mix(span_hashes(words.hashes, words.bounds[short], words.bounds[short + 1], 0xE7037ED1A0B428DB), 1)))
+        part_hashes(words.hashes, words.bounds[short], words.bounds[short + 1], 1)))
     owner = np.concatenate((words.owner[starts], short))
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]

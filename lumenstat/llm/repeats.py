@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenstat.llm.common import Stage, id_filter, text_chunks
-from lumenstat.llm.words import CHECK, Words, mix
+from lumenstat.llm.words import Words, mix
 
 #: Words of the shortest passage that counts as repeated.
 WINDOW = 50
@@ -148,7 +148,7 @@ def repeated_windows(texts: DataFrame, shared: DataFrame, window: int = WINDOW)
             fits = low < high
             at = _covered(len(words.hashes), low[fits], high[fits])
             key = words.grams(at, window)
-            mark = words.grams(at, window, CHECK) >> np.uint64(33)
+            mark = words.grams(at, window, seed=1) >> np.uint64(33)
             owner = np.searchsorted(words.bounds, at, "right") - 1
             yield key, mark, batch.column("doc_id").to_numpy()[owner], at - words.bounds[owner]
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumenstat.llm.common import Stage
 from lumenstat.llm.repeats import digests, remove_repeats
-from lumenstat.llm.words import Words, least_in
+from lumenstat.llm.words import Words, least_in, run_hashes
 from lumenstat.sources.tables import read_table
 
 #: Words at the start of a suffix that are hashed.
@@ -26,7 +26,7 @@ def minimisers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     starts = words.starts(window)
     if not len(starts):
         return words.hashes[:0], starts, starts
-    hashes = words.grams(np.arange(len(words.hashes) - PREFIX + 1), PREFIX)
+    hashes = run_hashes(words.hashes, PREFIX)
     at = np.unique(least_in(hashes, starts, starts + window - PREFIX + 1))
     return hashes[at], at, np.full(len(at), PREFIX)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenstat.llm.common import text_chunks
-from lumenstat.llm.words import Words, mix, span_hashes
+from lumenstat.llm.words import Words, mix
 from lumenstat.sources.tables import read_table
 
 #: Words of a window, and from one window to the next.
@@ -73,8 +73,11 @@ class Tokens:
         size = words.ends - words.starts_at
         self.first = np.cumsum(size) - size
         at = np.repeat(words.starts_at - self.first, size) + np.arange(int(size.sum()))
-        end = np.minimum(at + GRAM, np.repeat(words.ends, size))
-        self.grams = span_hashes(words.data, at, end, 0x8EBC6AF09C88C6E3)
+        left = np.repeat(words.ends, size) - at
+        packed = np.zeros(len(at), np.uint64)
+        for k in range(GRAM):                                            # bytes behind the word count as 0
+            packed = packed << np.uint64(8) | np.where(left > k, words.data[np.minimum(at + k, len(words.data) - 1)], 0).astype(np.uint64)
+        self.grams = mix(packed, 2)
         self.grams[self.first] = mix(self.grams[self.first], 3)
 
     @classmethod

@@ -1,8 +1,9 @@
 """Words of texts and their hashes, computed on whole buffers instead of word by word.
 
 A word is a maximal run of bytes other than the ASCII white space ``[\\x20\\x09-\\x0D]``.
-A sequence is hashed as a polynomial modulo 2**64 with an odd base.  The base has an
-inverse, so the hash of any part follows from two prefix sums.
+Its hash adds up a scrambled number for each byte and its place.  Runs of words are hashed
+by joining the hashes of shorter runs, and scrambled after each step, so no regular pattern
+of letters or words makes two different ones alike.
 """
 
 from __future__ import annotations
@@ -14,10 +15,6 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-BYTES, WORDS, CHECK = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Spread the bits of 64-bit numbers (a bijection for each seed)."""
     x = x + np.uint64((seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % 2**64)
@@ -29,22 +26,31 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x
 
 
-def _powers_of(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    have = _powers.get(base)
-    if have is None or len(have[0]) < n:
-        size = 1 << max(16, (n - 1).bit_length())
-        up, down = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 2**64), np.uint64)
-        up[0] = down[0] = 1
-        _powers[base] = have = np.multiply.accumulate(up), np.multiply.accumulate(down)
-    return have
-
-
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each span; equal content gives equal hashes anywhere."""
-    up, down = _powers_of(base, len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+def part_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Hash of ``values[start:end]`` for parts that are not empty; made for parts that don't overlap."""
+    size = ends - starts
+    first = np.cumsum(size) - size
+    place = np.arange(int(size.sum())) - np.repeat(first, size)
+    picked = values[place + np.repeat(starts, size)].astype(np.uint64)
+    sums = mix(picked + (place.astype(np.uint64) << np.uint64(8)), seed)
+    return mix(np.add.reduceat(sums, first), seed) if len(first) else sums
+
+
+def run_hashes(values: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """Hash of the ``width`` values from each place on that has as many."""
+    n = len(values) - width + 1
+    if n <= 0:
+        return values[:0]
+    odd, size, done = np.uint64(0x9E3779B97F4A7C15), 1, 0
+    found = np.zeros(n, np.uint64)
+    while True:
+        if width & size:
+            found = mix(found * odd + values[done:done + n], seed)
+            done += size
+        if done == width:
+            return found
+        values = mix(values[:-size] * odd + values[size:], seed)          # runs of twice the size
+        size *= 2
 
 
 class Words:
@@ -63,7 +69,7 @@ class Words:
         starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
         self.bounds = np.searchsorted(starts, np.concatenate(([0], np.cumsum(lengths))))
-        self.hashes = span_hashes(data, starts, ends, BYTES)
+        self.hashes = part_hashes(data, starts, ends)
         self.data, self.starts_at, self.ends = data, starts, ends
 
     @property
@@ -76,9 +82,9 @@ class Words:
         at = np.arange(max(0, len(self.hashes) - width + 1))
         return at[self.bounds[self.owner[at] + 1] - at >= width]
 
-    def grams(self, starts: np.ndarray, width: int, base: int = WORDS) -> np.ndarray:
+    def grams(self, starts: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
         """Hashes of ``width`` words from each start."""
-        return span_hashes(self.hashes, starts, starts + width, base)
+        return run_hashes(self.hashes, width, seed)[starts]
 
 
 def least_in(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
