@@ -4,6 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="lumenstat-test-ckpt-")
