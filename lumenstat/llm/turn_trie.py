@@ -83,8 +83,11 @@ def shard_nodes(convs: list[int], turns: list[list[tuple[bytes, int]]]) -> list[
     return [(i, parent, stops.get(i, len(rows)), *row) for i, (parent, *row) in enumerate(rows)]
 
 
-def _local_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tries of the shards in rows ``(conv_id, digest, chars)`` that are sorted by conversation and turn."""
+def _local_tries(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Tries of shards of up to ``most`` conversations.
+
+    Rows ``(conv_id, digest, chars)`` are sorted by conversation and turn.
+    """
     convs: list[int] = []
     turns: list[list[tuple[bytes, int]]] = []
     held = 0
@@ -98,7 +101,7 @@ def _local_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (batch.column(c).to_pylist() for c in ("conv_id", "digest", "chars"))
         for conv, digest, chars in zip(*columns, strict=True):
             if not convs or conv != convs[-1]:
-                if len(convs) == SHARD_CONVERSATIONS or held >= SHARD_TURNS:
+                if len(convs) == most or held >= SHARD_TURNS:
                     yield trie()
                     convs, turns, held = [], [], 0
                 convs.append(conv)
@@ -150,13 +153,14 @@ def _list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"node": pa.array([node], pa.binary()), "ends_sha256": pa.array([state.hexdigest()])})
 
 
-def prefix_trie(turns: DataFrame, stage: Stage, conversations: DataFrame | None = None) -> DataFrame:
+def prefix_trie(turns: DataFrame, stage: Stage, conversations: DataFrame | None = None,
+                shard: int = SHARD_CONVERSATIONS) -> DataFrame:
     """One row for each distinct opening of the conversations in ``turns (conv_id, turn, role, text)``.
 
     An opening is the role and text of the first ``depth`` turns; depth 0 is the root.  Turns
     are ordered by ``turn``, null first; null roles and texts count as empty.  Turns of equal
     number are ordered by a digest.  ``conversations`` may name ids (``conv_id``) that have no turns: they end
-    at the root.  Rows without ``conv_id`` are left out, other columns ignored.
+    at the root.  ``shard`` is the number of conversations in a shard.  Rows without ``conv_id`` are left out, other columns ignored.
 
     Returns ``conv_id`` (the smallest that starts so), ``depth``, ``parent_conv_id``,
     ``n_convs``, ``n_children``, ``n_leaves``, ``saved_tokens`` (characters that need no second
@@ -173,7 +177,7 @@ def prefix_trie(turns: DataFrame, stage: Stage, conversations: DataFrame | None
     # Stored first, as sorting by ranges reads its input twice.
     slim = stage(slim.where("conv_id is not null"), "turns")
     local = stage(slim.repartitionByRange("conv_id").sortWithinPartitions("conv_id", "turn", "digest")
-                  .select("conv_id", "digest", "chars").mapInArrow(_local_tries, _LOCAL_SQL), "shards")
+                  .select("conv_id", "digest", "chars").mapInArrow(lambda rows: _local_tries(rows, shard), _LOCAL_SQL), "shards")
 
     whole = local.groupBy("node").agg(F.min("conv_id").alias("least"), F.sum("members").alias("all"),
                                       F.max(F.expr("stop > row + 1")).alias("inner"))
