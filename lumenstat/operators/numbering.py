@@ -1,8 +1,8 @@
 """Dense row numbers for tables of any size, without sorting them in one task.
 
-The rows are range-partitioned by the wanted order and sorted inside each partition.
-One aggregation counts the rows of each partition, and running sums over those counts
-(a row per partition and group) say where each partition starts.
+Every part of a table (a range of its order, or a block of a file) numbers its own rows.
+One aggregation counts the rows of each part, and running sums over those counts, which
+are few, say where each part starts.
 """
 
 from __future__ import annotations
@@ -16,34 +16,43 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
-def with_positions(rows: DataFrame, before: Sequence[str] = (), total: str | None = None) -> DataFrame:
-    """Turn ``at``, as stored by :func:`store_ordered`, into ``position``, from 0 on in each group.
+def with_positions(rows: DataFrame, group: Sequence[str] = (), total: str | None = None,
+                   parts: Sequence[str] = ()) -> DataFrame:
+    """Turn ``at``, a number that rises inside each part, into ``position``, from 0 on without gaps.
 
-    ``before`` names the grouping columns, whose values must not be null.  ``total``
-    names a column for the number of rows of the group.
+    ``rows`` must be stored, so that ``at`` is the same whenever they are read.  ``parts``
+    are the columns that name the parts in their order; by default they follow from an
+    ``at`` made by :func:`store_ordered`.  ``group`` names columns whose rows are numbered
+    apart; their values must not be null.  ``total`` names a column for a group's row count.
     """
-    part = F.shiftright("at", _ROW_BITS).alias("part")
-    sizes = rows.groupBy(*before, part).agg(F.min("at").alias("first"), F.count("*").alias("size"))
-    group = [F.col(c) for c in before] or [F.lit(0)]
-    earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(*before, "part", "first", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"),
-                          *([F.sum("size").over(Window.partitionBy(*group)).alias(total)] if total else []))
-    return (rows.withColumn("part", part).join(starts, [*before, "part"])
+    keys = list(parts) or ["part"]
+    if not parts:
+        rows = rows.withColumn("part", F.shiftright("at", _ROW_BITS))
+    sizes = rows.groupBy(*group, *keys).agg(F.min("at").alias("first"), F.count("*").alias("size"))
+    together = [F.col(c) for c in group] or [F.lit(0)]
+    earlier = Window.partitionBy(*together).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*group, *keys, "first", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"),
+                          *([F.sum("size").over(Window.partitionBy(*together)).alias(total)] if total else []))
+    return (rows.join(starts, [*group, *keys])
             .withColumn("position", F.col("start") + F.col("at") - F.col("first"))
-            .drop("part", "at", "first", "start"))
+            .drop(*keys, "at", "first", "start"))
 
 
-def store_ordered(df: DataFrame, order: Sequence[str | Column], path: str) -> DataFrame:
-    """Write ``df`` to ``path`` in the given order, with a column ``at`` that rises with it.
+def store_numbered(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` with a column ``at`` that rises with its rows.
 
-    Storing the rows fixes their order: a task that runs again can't number them anew.
+    Storing the rows fixes their numbers: a task that runs again can't change them.
     """
-    stored = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("at", F.monotonically_increasing_id()))
+    stored = df.withColumn("at", F.monotonically_increasing_id())
     stored.write.parquet(path)
     return df.sparkSession.read.schema(stored.schema).parquet(path)
 
 
+def store_ordered(df: DataFrame, order: Sequence[str | Column], path: str) -> DataFrame:
+    """As :func:`store_numbered`, with the rows sorted by ``order`` across all files."""
+    return store_numbered(df.repartitionByRange(*order).sortWithinPartitions(*order), path)
+
+
 def number_rows(df: DataFrame, order: Sequence[str | Column], path: str, group: Sequence[str] = (),
                 total: str | None = None) -> DataFrame:
     """Add ``position``: the place of each row in its group, from 0 on without gaps.

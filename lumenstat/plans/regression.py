@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from lumenstat.functions.linear import any_missing, linear_score
 from lumenstat.operators.metrics import rmse
-from lumenstat.operators.pairing import one_per_key, pair_by_key
+from lumenstat.operators.pairing import one_per_key, pair_by_key, pair_by_position
 from lumenstat.operators.regression import (GradientDescentRegression,
                                             GradientDescentRegressionModel, least_squares,
                                             loss_trace, second_moments)
 from lumenstat.operators.splits import ordered_holdout
 from lumenstat.session import work_dir
 from lumenstat.sources import tables
-from lumenstat.sources.csv_files import read_headerless
+from lumenstat.sources.csv_files import read_headerless, read_numbered
 from lumenstat.sources.sinks import write_table
 
 LOG = logging.getLogger(__name__)
@@ -104,6 +104,12 @@ SELECT f.row_id, f1, f2, f3, f4, f5, f6, f7, f8, f9, f10, t.target
 FROM (SELECT DISTINCT * FROM features) f JOIN (SELECT DISTINCT * FROM targets) t USING (row_id)
 """
 
+
+KEYLESS_PAIRS_SQL = """
+SELECT row_number() OVER (ORDER BY row_id) - 1 AS position, f1, f2, f3, f4, f5, f6, f7, f8, f9, f10, target
+FROM (""" + PAIR_FEATURES_TARGETS_SQL + ")"
+
+
 def sql_nan(c: str) -> str:
     """NaN test in SQL that does not depend on column statistics: the text of NaN."""
     return f"lower(CAST({c} AS VARCHAR)) LIKE '%nan'"
@@ -164,6 +170,24 @@ def holdout_regression_job(usable: DataFrame, output_dir: str | None = None):
     return predictions, report
 
 
+def keyless_pairs(spark: SparkSession, features_path: str, targets_path: str) -> DataFrame:
+    """``(position, f1..f10, target)`` from headerless files of predictors and of targets.
+
+    The files have no key: the k-th record of one folder belongs to the k-th of the other,
+    however the records are spread over files.
+    """
+    store = work_dir(spark, "keyless_pairs")
+    return pair_by_position(read_numbered(spark, features_path, FEATURES, f"{store}/features"),
+                            read_numbered(spark, targets_path, ["target"], f"{store}/targets"))
+
+
+def holdout_regression_keyless_job(spark: SparkSession, features_path: str, targets_path: str,
+                                   output_dir: str):
+    """The batch job on files without a key; ``row_id`` is the record's position."""
+    pairs = keyless_pairs(spark, features_path, targets_path).withColumnRenamed("position", KEY)
+    return holdout_regression_job(_usable_filter(pairs), output_dir)
+
+
 def holdout_regression_files_job(spark: SparkSession, features_path: str, targets_path: str,
                                  output_dir: str):
     """The batch job on headerless numeric files ``row_id, f1..f10`` and ``row_id, target``."""
