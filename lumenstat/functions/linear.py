@@ -34,6 +34,26 @@ def linear_score(values: Sequence[Column], weights: Sequence[float], intercept:
     return total
 
 
+#: Up to this many weights a score is written out, which is compiled; wider ones loop over arrays.
+WRITTEN_OUT = 64
+
+
+def _weights_sql(weights: Sequence[float]) -> str:
+    return f"array({', '.join(f'{float(w)!r}D' for w in weights)})"
+
+
+def entries_score(width: Column, indices: Column, values: Column, weights: Sequence[float], intercept: float) -> Column:
+    """``intercept + w.x`` for vectors of any width, given as stored entries.
+
+    The weights are one array literal, so neither the plan nor the work on sparse vectors
+    grows with the width.  The score is null for another width and for missing values.
+    """
+    table = F.expr(_weights_sql(weights))
+    products = F.zip_with(indices, values, lambda i, v: F.get(table, i) * v)
+    whole = (width == len(weights)) & ~F.exists(values, lambda v: v.isNull() | F.isnan(v))
+    return F.when(whole, F.aggregate(products, F.lit(float(intercept)), lambda total, p: total + p))
+
+
 def array_elements(arr: Column, width: int) -> list[Column]:
     """The first ``width`` elements of an array column, as separate columns."""
     return [arr.getItem(j) for j in range(width)]
@@ -47,8 +67,11 @@ def sql_linear_function(name: str, weights: Sequence[float], intercept: float) -
     as exact double literals (shortest round-trip decimal with the ``D`` suffix).
     """
     d = len(weights)
+    head = f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(x ARRAY<DOUBLE>) RETURNS DOUBLE RETURN "
+    if d > WRITTEN_OUT:
+        return (f"{head}CASE WHEN size(x) = {d} AND NOT exists(x, v -> v IS NULL OR isnan(v)) THEN "
+                f"aggregate(zip_with(x, {_weights_sql(weights)}, (v, w) -> v * w), {float(intercept)!r}D, (t, p) -> t + p) END")
     terms = " + ".join(f"{float(w)!r}D * x[{j}]" for j, w in enumerate(weights))
     missing = " OR ".join(f"x[{j}] IS NULL OR isnan(x[{j}])" for j in range(d))
-    return (f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(x ARRAY<DOUBLE>) RETURNS DOUBLE "
-            f"RETURN CASE WHEN x IS NULL OR size(x) <> {d} OR {missing} THEN NULL "
+    return (f"{head}CASE WHEN x IS NULL OR size(x) <> {d} OR {missing} THEN NULL "
             f"ELSE {float(intercept)!r}D + {terms} END")

@@ -18,6 +18,10 @@ Update rules (``c = 2`` for ``loss="mse"``, ``c = 1`` for ``loss="half_mse"``):
     w <- w - stepSize * c * mean(x * r)
     b <- b - stepSize * c * mean(r)          (only with fitIntercept)
 
+Aggregated moments need a value for each pair of features.  For vectors of more than
+``MATRIX_WIDTH`` features the estimator therefore takes one distributed gradient per step
+instead (see :mod:`lumenstat.operators.row_gradient`).
+
 The model keeps its weights in Params, so ``DefaultParamsWritable`` saves them
 with the stage and ``load`` restores them exactly.  Scoring is a column
 expression with literal weights (no Python UDF).
@@ -40,7 +44,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lumenstat.functions.linear import array_elements, linear_score, sql_linear_function
+from lumenstat.functions.linear import WRITTEN_OUT, array_elements, entries_score, linear_score, sql_linear_function
+from lumenstat.functions.vectors import entries
+from lumenstat.operators.row_gradient import descend_rows
+
+#: Most features for moments with one expression per pair, and for a matrix of moments.
+PAIRWISE_WIDTH, MATRIX_WIDTH = 20, 1000
 
 
 def as_array(df: DataFrame, col: str) -> Column:
@@ -58,7 +67,7 @@ def vector_width(df: DataFrame, col: str) -> int:
     meta = df.schema[col].metadata.get("ml_attr", {})
     if "num_attrs" in meta:
         return int(meta["num_attrs"])
-    row = df.select(F.size(as_array(df, col)).alias("d")).where(F.col("d") >= 0).first()
+    row = df.select(entries(df, col)[0].alias("d")).where(F.col("d") >= 0).first()
     if row is None:
         raise ValueError("cannot fit on an empty dataset")
     return int(row["d"])
@@ -198,15 +207,16 @@ class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasSt
                  typeConverter=TypeConverters.toString)
 
     moments = Param(Params._dummy(), "moments",
-                    "'pairwise' (one pass with an expression per pair of features) or 'matrix' "
-                    "(Spark ML's correlation matrix, for vectors of very many features)",
+                    "'pairwise' (one pass with an expression per pair of features), 'matrix' (Spark ML's "
+                    "correlation matrix), 'none' (one pass over cached rows for each step, for vectors "
+                    "of any width), or 'auto' to choose by the number of features",
                     typeConverter=TypeConverters.toString)
 
     def __init__(self, *args):
         super().__init__(*args)
         self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
                          maxIter=1001, stepSize=0.01, fitIntercept=True, loss="mse",
-                         init="zeros", seed=42, moments="pairwise")
+                         init="zeros", seed=42, moments="auto")
 
     def getFitIntercept(self) -> bool:
         return self.getOrDefault(self.fitIntercept)
@@ -227,14 +237,14 @@ class GradientDescentRegression(Estimator, _GDParams, DefaultParamsReadable, Def
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
                  maxIter=1001, stepSize=0.01, fitIntercept=True, loss="mse", init="zeros",
-                 seed=42, moments="pairwise"):
+                 seed=42, moments="auto"):
         super().__init__()
         self._set(**self._input_kwargs)
 
     @keyword_only
     def setParams(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
                   maxIter=1001, stepSize=0.01, fitIntercept=True, loss="mse", init="zeros",
-                  seed=42, moments="pairwise"):
+                  seed=42, moments="auto"):
         return self._set(**self._input_kwargs)
 
     def setFeaturesCol(self, value: str):
@@ -268,10 +278,18 @@ class GradientDescentRegression(Estimator, _GDParams, DefaultParamsReadable, Def
     def _fit(self, dataset: DataFrame) -> "GradientDescentRegressionModel":
         fc = self.getFeaturesCol()
         d = vector_width(dataset, fc)
+        method = self.getOrDefault(self.moments)
+        if method == "auto":
+            method = "pairwise" if d <= PAIRWISE_WIDTH else "matrix" if d <= MATRIX_WIDTH else "none"
+        intercept = self.getFitIntercept()
+        rate = self.getStepSize() * {"mse": 2.0, "half_mse": 1.0}[self.getLoss()]
+        start = self.start_point(d)
+        if method == "none":
+            w, b = descend_rows(dataset, fc, self.getLabelCol(), start, intercept, self.getMaxIter(), rate)
+            return self._copyValues(GradientDescentRegressionModel(coefficients=w.tolist(), intercept=b))
         arr = as_array(dataset, fc)
         rows = dataset.select(arr.alias("__x"), F.col(self.getLabelCol()).cast("double").alias("__y"))
         x = F.col("__x")
-        method = self.getOrDefault(self.moments)
         if method not in ("pairwise", "matrix"):
             raise ValueError(f"unknown moments {method!r}")
         if method == "matrix":
@@ -284,13 +302,10 @@ class GradientDescentRegression(Estimator, _GDParams, DefaultParamsReadable, Def
         else:
             xs = [F.when(F.size(x) == d, x.getItem(j)) for j in range(d)]
             m = second_moments(xs, F.col("__y"), rows, invalid=F.size(x) != d)
-        intercept = self.getFitIntercept()
         g, h = m.gram(intercept)
-        factor = {"mse": 2.0, "half_mse": 1.0}[self.getLoss()]
-        start = self.start_point(d)
         if intercept:
             start = np.append(start, 0.0)
-        theta = descend(g, h, start, self.getMaxIter(), self.getStepSize() * factor)
+        theta = descend(g, h, start, self.getMaxIter(), rate)
         w, b = (theta[:d], float(theta[d])) if intercept else (theta, 0.0)
         model = GradientDescentRegressionModel(coefficients=[float(v) for v in w], intercept=b)
         return self._copyValues(model)
@@ -332,6 +347,9 @@ class GradientDescentRegressionModel(Model, _GDParams, DefaultParamsReadable, De
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         w = self.getCoefficients()
+        if len(w) > WRITTEN_OUT:
+            return dataset.withColumn(self.getPredictionCol(), entries_score(
+                *entries(dataset, self.getFeaturesCol()), w, self.getIntercept()))
         arr = as_array(dataset, self.getFeaturesCol())
         values = array_elements(arr, len(w))
         pred = F.when(F.size(arr) == len(w), self.score(values))

@@ -10,9 +10,11 @@ with a positive count.
 from __future__ import annotations
 
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumenstat.functions.vectors import vector_entries
+
 
 def hashing_tf(num_features: int, input_col: str = "filtered",
                output_col: str = "raw_features") -> HashingTF:
@@ -31,19 +33,6 @@ def term_counts(df: DataFrame, num_features: int, tokens_col: str = "filtered",
     return hashing_tf(num_features, tokens_col, output_col).transform(df)
 
 
-def vector_entries(col: str) -> tuple[Column, Column]:
-    """``(indices, values)`` arrays of the stored entries of a vector column.
-
-    Long-form output so costs the number of non-zero entries, not num_features,
-    per document.
-    """
-    parts = F.unwrap_udt(F.col(col))
-    values = parts["values"]
-    every = F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)) \
-        .otherwise(F.array().cast("array<int>"))
-    return F.coalesce(parts["indices"], every), values
-
-
 def nonzero_entries(df: DataFrame, keys: list[str], counts_col: str,
                     values_col: str | None = None, value_name: str = "count") -> DataFrame:
     """Long form ``(keys..., bucket, value)`` for every bucket whose count is positive.

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from lumenstat.functions.folds import key_fold, key_fold_sql
 from lumenstat.functions.text import clean_text, stop_words_sql, tokenize, tokens_sql
+from lumenstat.functions.vectors import vector_entries
 from lumenstat.operators import classification as clf
 from lumenstat.operators.auc import binned_auc, exact_auc
 from lumenstat.operators.text_features import (bucket_document_frequency, idf,
-                                               nonzero_entries, term_counts, vector_entries)
+                                               nonzero_entries, term_counts)
 from lumenstat.session import cached, work_dir
 from lumenstat.sources import tables
 from lumenstat.sources.csv_files import read_with_header, write_text

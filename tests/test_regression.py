@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from lumenstat.operators.regression import (GradientDescentRegression,
@@ -200,3 +202,66 @@ def test_holdout_with_one_usable_row(spark):
     empty_preds, empty_report = R.holdout_regression_job(df.where("row_id < 0"))
     e = empty_report.first()
     assert (e.train_rows, e.test_rows, e.rmse) == (0, 0, None) and empty_preds.count() == 0
+
+
+def test_steps_over_rows_equal_moments(spark):
+    """The fit without moments gives the present fit on ten features, for vectors and arrays."""
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(300, 10)) * (rng.uniform(size=(300, 10)) < 0.4)
+    y = x @ rng.normal(size=10) + 3
+    df = spark.createDataFrame([(Vectors.sparse(10, {j: float(v) for j, v in enumerate(r) if v}), [float(v) for v in r], float(t))
+                                for r, t in zip(x, y)], ["vec", "arr", "label"]).repartition(3)
+    fits = [GradientDescentRegression(featuresCol=c, maxIter=30, stepSize=0.05, moments=m, init="uniform").fit(df)
+            for c, m in (("arr", "pairwise"), ("arr", "none"), ("vec", "none"))]
+    for fit in fits[1:]:
+        assert fit.getCoefficients() == pytest.approx(fits[0].getCoefficients(), rel=1e-9)
+        assert fit.getIntercept() == pytest.approx(fits[0].getIntercept(), rel=1e-9)
+
+
+def test_ten_thousand_sparse_features(spark, scratch):
+    """Fit, save, load and score vectors far too wide for a matrix of moments, from SQL too."""
+    rng, d = np.random.default_rng(13), 10_000
+    true = rng.normal(size=d)
+    rows = []
+    for i in range(600):
+        at = np.sort(rng.choice(d, 30, replace=False))
+        rows.append((i, Vectors.sparse(d, at, np.ones(30)), float(true[at].sum())))
+    df = spark.createDataFrame(rows, ["id", "features", "label"]).repartition(3)
+    model = GradientDescentRegression(maxIter=5, stepSize=0.5).fit(df)
+    w, b = np.zeros(d), 0.0
+    for _ in range(5):
+        r = [sum(w[j] for j in v.indices) + b - t for _, v, t in rows]
+        g = np.zeros(d)
+        for (_, v, _), e in zip(rows, r):
+            g[v.indices] += e
+        w, b = w - g / len(rows), b - sum(r) / len(rows)
+    assert model.getCoefficients() == pytest.approx(w.tolist(), rel=1e-9, abs=1e-12)
+    model.write().save(f"{scratch}/wide")
+    loaded = GradientDescentRegressionModel.load(f"{scratch}/wide")
+    loaded.register_sql_function(spark, "wide_score")
+    scored = loaded.transform(df)
+    both = scored.select("id", "prediction", vector_to_array("features").alias("x")).selectExpr("id", "prediction", "wide_score(x) AS sql").collect()
+    for r in both:
+        expected = sum(w[j] for j in rows[r.id][1].indices) + b
+        assert r.prediction == pytest.approx(expected, rel=1e-9) and r.sql == pytest.approx(expected, rel=1e-9)
+    odd = spark.createDataFrame([(Vectors.sparse(d, [1], [float("nan")]),), (Vectors.dense([1.0]),), (None,)], ["features"])
+    assert [r.prediction for r in loaded.transform(odd).collect()] == [None] * 3
+
+
+def test_a_hundred_features_fit_in_one_pass(spark):
+    rng = np.random.default_rng(14)
+    x = rng.normal(size=(50, 100))
+    df = spark.createDataFrame([([float(v) for v in r], float(r.sum())) for r in x], "features array<double>, label double")
+    fit = GradientDescentRegression().fit(df)
+    theta, xi = np.zeros(101), np.c_[x, np.ones(50)]
+    for _ in range(1001):
+        theta -= 0.02 * (xi.T @ (xi @ theta - x.sum(axis=1))) / 50
+    assert fit.getCoefficients() == pytest.approx(list(theta[:100]), rel=1e-6, abs=1e-8)
+
+
+@pytest.mark.parametrize("row", [(None, 1.0), ([1.0] * 3, 1.0), ([1.0, float("nan")], 1.0), ([1.0, None], 1.0), ([1.0, 2.0], None)])
+def test_unusable_rows_end_a_fit_over_rows(spark, row):
+    df = spark.createDataFrame([([1.0, 2.0], 1.0), row], "features array<double>, label double")
+    df = df.withMetadata("features", {"ml_attr": {"num_attrs": 2}})
+    with pytest.raises(ValueError, match="wrong width"):
+        GradientDescentRegression(maxIter=2, moments="none").fit(df)

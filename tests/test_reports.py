@@ -90,3 +90,19 @@ def test_equal_texts_have_no_better_auc_than_chance(spark, corpus, tmp_path):
         rows.withColumn("comment_text", F.lit("rare" if name == "many" else "")).write.parquet(f"{tmp_path}/{name}/comments.parquet")
         for r in T.toxicity_word_vectors(spark, f"{tmp_path}/{name}", size=4, partitions=1).collect():
             assert r.auc is None or r.auc == 0.5
+
+
+def test_severity_follows_plain_steps(spark, corpus):
+    rows = T.severity_features(spark.read.parquet(f"{corpus}/comments.parquet").withColumn("insult", F.lit("0")), 10_000).collect()
+    x = np.array([r.features.toArray() for r in rows])
+    used = np.array([all(r[label] in ("0", "1") for label in LABELS) for r in rows])
+    y = np.array([sum(r[label] == "1" for label in LABELS) for r in rows], float)
+    assert 20 < used.sum() < len(rows) and np.linalg.norm(x, axis=1).max() == pytest.approx(1)
+    w, b = np.zeros(10_000), 0.0
+    for _ in range(7):
+        r = x[used] @ w + b - y[used]
+        w, b = w - 0.5 * x[used].T @ r / used.sum(), b - 0.5 * r.mean()
+    spark.createDataFrame(rows).drop("features").write.parquet(f"{corpus}/s/comments.parquet")
+    got = {r.comment_id: r.severity for r in T.comment_severity(spark, f"{corpus}/s", steps=7).collect()}
+    assert got == pytest.approx({r.comment_id: v @ w + b for r, v in zip(rows, x)}, rel=1e-9)
+    assert {r.severity for r in T.comment_severity(spark, corpus, steps=1).collect()} == {None}
