@@ -9,16 +9,20 @@ AUC is then
     sum over scores s of  pos(s) * (neg(< s) + neg(s) / 2)  /  (P * N)
 
 (ties count one half), with ``neg(< s)`` a running sum over the scores of each
-target.  That window holds one row per distinct score of a target, not one per
-input row.
+target.  Continuous scores are nearly all distinct, so that sum is taken range by range:
+the counts are stored in ranges of scores, each task adds up one range, and no task sees
+all scores of a target.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumenstat.operators.numbering import store_ordered, with_sum_before
+from lumenstat.session import work_dir
+
 
 def score_counts(df: DataFrame, target: str = "target", score: str = "score",
                  label: str = "label") -> DataFrame:
@@ -31,9 +35,9 @@ def score_counts(df: DataFrame, target: str = "target", score: str = "score",
 def exact_auc(df: DataFrame, target: str = "target", score: str = "score",
               label: str = "label") -> DataFrame:
     """``(target, positives, negatives, auc)``; auc is null when a class is empty."""
-    counts = score_counts(df, target, score, label)
-    below = Window.partitionBy(target).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    counts = store_ordered(score_counts(df, target, score, label), [target, score],
+                           f"{work_dir(df.sparkSession, 'auc')}/scores")
+    ranked = with_sum_before(counts, "neg", target, score, "neg_below")
     area = F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / F.lit(2.0)))
     return (ranked.groupBy(target)
                   .agg(F.sum("pos").cast("bigint").alias("positives"),

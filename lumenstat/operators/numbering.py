@@ -1,8 +1,8 @@
-"""Dense row numbers for tables of any size, without sorting them in one task.
+"""Dense row numbers and running sums for tables of any size, without sorting them in one task.
 
-Every part of a table (a range of its order, or a block of a file) numbers its own rows.
-One aggregation counts the rows of each part, and running sums over those counts, which
-are few, say where each part starts.
+Every part of a table (a range of its order, or a block of a file) numbers or adds up its
+own rows.  One aggregation gives the count or sum of each part, and running sums over
+those, which are few, say where each part starts.
 """
 
 from __future__ import annotations
@@ -61,3 +61,20 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], path: str, group:
     different places in an arbitrary sequence.
     """
     return with_positions(store_ordered(df, [*group, *order], path), group, total)
+
+
+def with_sum_before(rows: DataFrame, value: str, group: str, order: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``group`` that come earlier.
+
+    ``rows`` come from :func:`store_ordered`, sorted by ``group`` and ``order``.  Null is a
+    group of its own.
+    """
+    parted = rows.withColumn("part", F.shiftright("at", _ROW_BITS)).drop("at")
+    earlier = (Window.unboundedPreceding, -1)
+    sums = parted.groupBy(F.col(group).alias("owner"), F.col("part").alias("its")).agg(F.sum(value).alias("sum"))
+    starts = sums.select("owner", "its", F.coalesce(
+        F.sum("sum").over(Window.partitionBy("owner").orderBy("its").rowsBetween(*earlier)), F.lit(0)).alias("start"))
+    inside = F.sum(value).over(Window.partitionBy(group, "part").orderBy(order).rowsBetween(*earlier))
+    return (parted.withColumn("inside", F.coalesce(inside, F.lit(0)))
+            .join(starts, F.col(group).eqNullSafe(F.col("owner")) & (F.col("part") == F.col("its")))
+            .withColumn(name, F.col("start") + F.col("inside")).drop("part", "inside", "owner", "its", "start"))

@@ -1,6 +1,7 @@
 import math
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import StopWordsRemover, StringIndexer
 from pyspark.sql import functions as F
@@ -169,6 +170,27 @@ def test_long_form_with_many_buckets(spark, small_dir):
     assert got == expected
 
 
+def test_auc_of_continuous_scores_in_ranges(spark):
+    """One target holds nearly all rows; with 40 ranges no task sorts more than a part of its scores."""
+    rng = np.random.default_rng(8)
+    rows = [("hot" if i % 50 else None, float(s) if i % 9 else 0.25, int(rng.uniform() < s)) for i, s in enumerate(rng.uniform(size=3000))]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.target: r for r in exact_auc(spark.createDataFrame(rows, "target string, score double, label int")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    for target in ("hot", None):
+        pos = np.array([s for t, s, y in rows if t == target and y])
+        neg = np.array([s for t, s, y in rows if t == target and not y])
+        wins = (pos[:, None] > neg).sum() + (pos[:, None] == neg).sum() / 2
+        assert (got[target].positives, got[target].negatives) == (len(pos), len(neg))
+        assert got[target].auc == pytest.approx(wins / len(pos) / len(neg), rel=1e-12)
+
+
 def test_csv_roundtrip_times_are_utc_in_any_session_zone(spark, small_dir):
     from helpers import assert_same_rows, duck
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
