@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
+def part_of_row() -> Column:
+    """The part of a table stored by :func:`store_ordered` that a row is in."""
+    return F.shiftright("at", _ROW_BITS)
+
+
 def with_positions(rows: DataFrame, group: Sequence[str] = (), total: str | None = None,
                    parts: Sequence[str] = ()) -> DataFrame:
     """Turn ``at``, a number that rises inside each part, into ``position``, from 0 on without gaps.
@@ -27,7 +32,7 @@ def with_positions(rows: DataFrame, group: Sequence[str] = (), total: str | None
     """
     keys = list(parts) or ["part"]
     if not parts:
-        rows = rows.withColumn("part", F.shiftright("at", _ROW_BITS))
+        rows = rows.withColumn("part", part_of_row())
     sizes = rows.groupBy(*group, *keys).agg(F.min("at").alias("first"), F.count("*").alias("size"))
     together = [F.col(c) for c in group] or [F.lit(0)]
     earlier = Window.partitionBy(*together).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
@@ -69,7 +74,7 @@ def with_sum_before(rows: DataFrame, value: str, group: str, order: str, name: s
     ``rows`` come from :func:`store_ordered`, sorted by ``group`` and ``order``.  Null is a
     group of its own.
     """
-    parted = rows.withColumn("part", F.shiftright("at", _ROW_BITS)).drop("at")
+    parted = rows.withColumn("part", part_of_row()).drop("at")
     earlier = (Window.unboundedPreceding, -1)
     sums = parted.groupBy(F.col(group).alias("owner"), F.col("part").alias("its")).agg(F.sum(value).alias("sum"))
     starts = sums.select("owner", "its", F.coalesce(

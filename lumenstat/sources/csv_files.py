@@ -44,20 +44,16 @@ def read_positional(spark: SparkSession, path: str, columns: int) -> DataFrame:
             .schema(", ".join(f"_c{i} string" for i in range(columns))).csv(path))
 
 
-def read_with_header(spark: SparkSession, path: str, schema: StructType | None = None,
-                     infer_types: bool = False) -> DataFrame:
+def read_with_header(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Quote-aware read of files whose first line names the fields.
 
-    Without a schema every column is text; with one, fields are parsed to it;
-    with ``infer_types`` Spark samples the files to pick column types (an extra
-    pass, meant for exploration rather than production jobs).
+    Without a schema every column is text; with one, fields are parsed to it.  See
+    :mod:`lumenstat.operators.column_types` for a schema that fits every value.
     """
     reader = spark.read.options(header=True, multiLine=True, nullValue=NEVER_TEXT,
                                 mode="PERMISSIVE", **_QUOTING)
     if schema is not None:
         reader = reader.schema(schema)
-    elif infer_types:
-        reader = reader.option("inferSchema", True)
     return reader.csv(path)
 
 
