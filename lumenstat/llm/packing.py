@@ -11,12 +11,13 @@ certified or one group has seen all that was left.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -30,40 +31,56 @@ CAPACITY, GROUP_PIECES = 2048, 50_000
 #: The same for pieces that carry their ids: a task holds a whole group, up to about 80 MB of ids.
 GROUP_PIECES_WITH_IDS = 10_000
 
-#: Distinct pre-tokens that a task remembers; when there are more, it starts anew.
+#: Distinct pre-tokens from which a table sorts out those it has not met for long.
 TABLE_SIZE = 150_000
 
+#: Letters and digits of the characters up to U+024F.
+_LETTERS, _DIGITS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
 
-class TokenTable(dict):
-    """Ids of pre-tokens as little-endian unsigned 32-bit integers, made on first use.
 
-    The byte-level tokenizer splits texts by this published pattern and encodes each part
-    by itself, so a part that was seen before needs no encoding.
+class TokenTable:
+    """Ids of pre-tokens as little-endian unsigned 32-bit integers.
+
+    The byte-level tokenizer splits texts by a published pattern and encodes each part by
+    itself, so a part that was seen before needs no encoding.  When the table is full, the
+    parts in use stay and the others go.
     """
 
-    _split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-    #: Up to here the two libraries' character classes agree; other texts are encoded whole.
-    _plain = regex.compile("[\x20-\x7e\t\n\r¡-ɏ‐-‧€]*")
+    #: The pattern for characters of which all are letters, digits, white space or other signs by ``_plain``.
+    _split = re.compile(rf" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{_DIGITS}]+| ?[^\s{_LETTERS}{_DIGITS}]+|\s+(?!\S)|\s+")
+    #: Other texts are encoded whole.
+    _plain = re.compile("[\x20-\x7e\t\n\r¡-ɏ‐-‧€]*")
 
     def __init__(self, tokenizer_file: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def __missing__(self, part: str) -> bytes:
-        self[part] = packed = self._whole(part)
-        return packed
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The tokenizer's ids for a text."""
-        if not self._plain.fullmatch(text) or any(s in text for s in self.special):
-            return self._whole(text)
-        if len(self) > TABLE_SIZE:
-            self.clear()
-        return b"".join(map(self.__getitem__, self._split.findall(text)))
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The tokenizer's ids for each text."""
+        plain = [bool(self._plain.fullmatch(t)) and not any(s in t for s in self.special) for t in texts]
+        parts = [self._split.findall(t) for t, p in zip(texts, plain, strict=True) if p]
+        new = set().union(*parts) - self.recent.keys()
+        for part in new & self.older.keys():
+            self.recent[part] = self.older[part]
+        unseen = list(new - self.recent.keys())
+        self.recent.update(zip(unseen, self._ids(unseen), strict=True))
+        split = iter([b"".join(map(self.recent.__getitem__, p)) for p in parts])
+        whole = iter(self._ids([t for t, p in zip(texts, plain, strict=True) if not p]))
+        if len(self.recent) > TABLE_SIZE:
+            self.recent, self.older = {}, self.recent
+        return [next(split if p else whole) for p in plain]
+
+
+@lru_cache(maxsize=1)
+def token_table(tokenizer_file: str) -> TokenTable:
+    """The table of this worker, which keeps it from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")             # a task has one core
+    return TokenTable(tokenizer_file)
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
@@ -77,11 +94,11 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY
     end = np.uint32(end_id).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = TokenTable(tokenizer_file)
+        table = token_table(tokenizer_file)
         for batch, texts in text_chunks(batches):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                ids = table.encode(text.decode()) + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), table.encode([t.decode() for t in texts]), strict=True):
+                ids += end
                 total = len(ids) // 4
                 edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):

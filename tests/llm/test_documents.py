@@ -148,10 +148,19 @@ def test_packing(make_docs, stage_for, odd_texts, text):
 
 def test_token_table_splits_like_the_tokenizer():
     table = packing.TokenTable(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for first in range(0, 0x3000, 64):
-        for around in ("a{}b 1{}2 {}", " {}'s{}\n\n {}x  "):
-            text = "".join(around.format(c, c, c) for c in map(chr, range(first, first + 64)))
-            assert table.encode(text) == table._whole(text)
+    texts = ["".join(around.format(c, c, c) for c in map(chr, range(first, first + 64)))
+             for first in range(0, 0x3000, 64) for around in ("a{}b 1{}2 {}", " {}'s{}\n\n {}x  ")]
+    whole = [np.array(e.ids, "<u4").tobytes() for e in table.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert table.encode(texts) == whole
+
+
+def test_full_token_table_keeps_parts_in_use(monkeypatch, text):
+    monkeypatch.setattr(packing, "TABLE_SIZE", 40)
+    table = packing.TokenTable(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i in range(12):
+        words = text(i, 30) + " always"
+        assert table.encode([words]) == [np.array(table.tokenizer.encode(words, add_special_tokens=False).ids, "<u4").tobytes()]
+        assert len(table.recent) + len(table.older) < 150 and " always" in table.recent | table.older
 
 
 def test_lower_bound_is_met_or_below():
