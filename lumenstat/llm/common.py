@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from lumenstat.session import work_dir
 
@@ -34,33 +33,34 @@ class Stage:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
-def id_filter(ids: DataFrame) -> Callable[[Column], Column]:
-    """A test that is true for every id in the only column of ``ids``, and for few others.
+def mark_likely(rows: DataFrame, ids: DataFrame, name: str = "likely") -> DataFrame:
+    """Add ``name``: true for every row whose ``doc_id`` is in the only column of ``ids``, and for few others.
 
-    It keeps rows without a partner out of a shuffle.  Its bitmap has a fixed size, so
-    it may be sent to every task; with very many ids it lets more rows pass and the
+    It keeps rows without a partner out of a shuffle.  The ids become a bitmap of fixed
+    size, which may be sent to every task; with very many ids more rows are marked and the
     join behind it still decides.
     """
-    bit = F.pmod(F.xxhash64(F.col(ids.columns[0])), F.lit(FILTER_BITS))
-    words = (ids.select(bit.alias("bit"))
-             .groupBy(F.floor(F.col("bit") / 64).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    table = bits.view(np.uint8)
+    def slot(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
-    def held(slot: pd.Series) -> pd.Series:
-        at = slot.to_numpy()
-        return pd.Series((table[at >> 3] >> (at & 7)) & 1 == 1)
+    bitmap = (ids.select(slot(F.col(ids.columns[0])).alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")))
+    own = slot(rows["doc_id"])
+    return (rows.join(F.broadcast(bitmap), F.floor(own / 64) == F.col("word"), "left")
+            .withColumn(name, F.coalesce(F.getbit("bits", (own % 64).cast("int")) == 1, F.lit(False)))
+            .drop("word", "bits"))
 
-    test = F.pandas_udf(held, BooleanType())
-    return lambda column: test(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+
+def likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that :func:`mark_likely` marks."""
+    return mark_likely(rows, ids, "_likely").where("_likely").drop("_likely")
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` is not among ``ids``; only likely hits are shuffled."""
-    hit = id_filter(ids.select("doc_id"))(F.col("doc_id"))
-    return docs.where(~hit).unionByName(docs.where(hit).join(ids.select("doc_id"), "doc_id", "left_anti"))
+    marked = mark_likely(docs, ids, "_likely")
+    hits = marked.where("_likely").join(ids.select("doc_id"), "doc_id", "left_anti")
+    return marked.where("not _likely").unionByName(hits).drop("_likely")
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",

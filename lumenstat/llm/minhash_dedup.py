@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenstat.llm.common import Stage, block_links, connected_components, id_filter, text_chunks, whole_groups
+from lumenstat.llm.common import Stage, block_links, connected_components, likely, text_chunks, whole_groups
 from lumenstat.llm.words import Words, mix, part_hashes
 from lumenstat.sources.tables import read_table
 
@@ -143,7 +143,7 @@ def confirm(texts: DataFrame, pairs: DataFrame, stage: Stage, name: str) -> Data
                   f"{name}-pairs")
     wanted = dealt.select("a", "part", F.col("b").alias("doc_id"), F.lit(1).alias("role")).unionByName(
         dealt.select("a", "part", F.col("a").alias("doc_id"), F.lit(0).alias("role")).distinct())
-    near = texts.where(id_filter(wanted.select("doc_id"))(F.col("doc_id")))
+    near = likely(texts, wanted.select("doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, own = None, None
@@ -215,7 +215,7 @@ def apart(texts: DataFrame, bands: DataFrame, groups: DataFrame, sets: DataFrame
 
     some = stage(placed.repartition("block").sortWithinPartitions("block").mapInArrow(
         hopeful, "block long, own int, inner boolean, group long, doc_id long"), "apart")
-    near = texts.where(id_filter(some.select("doc_id"))(F.col("doc_id")))
+    near = likely(texts, some.select("doc_id"))
     return stage(near.join(some, "doc_id").repartition("block").sortWithinPartitions("block")
                  .mapInArrow(compare, "a long, b long"), "apart-links")
 

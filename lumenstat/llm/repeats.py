@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumenstat.llm.common import Stage, id_filter, text_chunks
+from lumenstat.llm.common import Stage, likely, mark_likely, text_chunks
 from lumenstat.llm.words import Words, mix
 
 #: Words of the shortest passage that counts as repeated.
@@ -167,7 +167,7 @@ def repeated_windows(texts: DataFrame, shared: DataFrame, window: int = WINDOW)
 
     by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("marks"))
     same = Window.partitionBy("key", "mark")
-    return (texts.where(id_filter(shared.select("doc_id"))(F.col("doc_id"))).join(by_doc, "doc_id")
+    return (likely(texts, shared.select("doc_id")).join(by_doc, "doc_id")
             .mapInArrow(run, _WINDOWS)
             .withColumn("least", F.min("doc_id").over(same))
             .where("known or doc_id > least").select("doc_id", "spans"))
@@ -193,9 +193,9 @@ def remove_repeats(docs: DataFrame, stage: Stage, anchors: Anchors, window: int
     spans = stage(repeated_windows(texts, shared, window), "spans")
     by_doc = spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    marked = id_filter(spans.select("doc_id"))(F.col("doc_id"))
-    some = rows.where(marked).join(by_doc, "doc_id", "left").select("row", "spans")
-    none = rows.where(~marked).select("row", F.lit(None).cast(by_doc.schema["spans"].dataType).alias("spans"))
+    rows = mark_likely(rows, spans.select("doc_id"))
+    some = rows.where("likely").join(by_doc, "doc_id", "left").select("row", "spans")
+    none = rows.where("not likely").select("row", F.lit(None).cast(by_doc.schema["spans"].dataType).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, part in text_chunks(batches, "row.text"):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lumenstat.llm import html_text, toxicity, vector_dedup
-from lumenstat.llm.common import connected_components, id_filter
+from lumenstat.llm.common import connected_components, likely
 
 
 def test_network_gradients():
@@ -90,10 +90,10 @@ def test_components_of_a_long_path(spark, stage_for):
         *((i, 0) for i in range(60)), (100, 100), (101, 100)}
 
 
-def test_id_filter_keeps_every_id(spark):
-    df = spark.range(2000)
-    kept = df.where(id_filter(df.where("id % 7 = 0"))(df["id"]))
-    assert kept.where("id % 7 = 0").count() == 286 and kept.count() < 330
+def test_likely_rows_hold_every_id(spark):
+    df = spark.range(2000).withColumnRenamed("id", "doc_id")
+    kept = likely(df, df.where("doc_id % 7 = 0"))
+    assert kept.where("doc_id % 7 = 0").count() == 286 and kept.count() < 330
 
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>";</script></head><body>
