@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,6 +64,14 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return marked.where("not _likely").unionByName(hits).drop("_likely")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers live on after a task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)             # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
                 limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut Arrow batches into slices of about ``limit`` bytes of text (null: empty).
@@ -83,6 +92,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
             stop = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(at, stop - at), column.slice(at, stop - at).to_pylist()
             at = stop
+    release_memory()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -105,6 +115,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch.slice(cut))
     if held:
         yield pa.concat_batches(held)
+    release_memory()
 
 
 def block_links(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:

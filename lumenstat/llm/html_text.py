@@ -1,12 +1,14 @@
 """Main text of web pages by two passes of rules over their blocks.
 
 The first pass decides each block by its length and its share of link text, which hold for
-every language and for code and tables too.  Short blocks stay open.  In the second pass they
+every language and for code and tables too.  A shorter block with the function words of a
+sentence is text as well; without them it stays open.  In the second pass open blocks
 take the label of the nearest decided block; between two kinds they count as text when
 the text is at least as near.  What stands in a menu, header, footer, sidebar, form,
 notice, advert or comment list is never text, however long it is.  Inside an article
 element short blocks and single links, such as headings, are text as well; only bulleted
-lists that consist of links are decided there as they are elsewhere.
+lists that consist of links are decided there as they are elsewhere.  Some sites put the
+whole page into a form or a named part: what contains the text hides nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from lumenstat.llm.common import text_chunks
 from lumenstat.sources.tables import read_table
 
 #: Elements whose content is never shown as text.
-HIDDEN = frozenset("script style noscript template iframe object svg math title select textarea".split())
+HIDDEN = frozenset("script style noscript template iframe object svg title select textarea annotation".split())
 #: Elements around a page's text.
 AROUND = frozenset("nav header footer aside form button dialog menu".split())
 #: Elements that hold the text itself; their names tell what else the page has.
@@ -34,18 +36,30 @@ HOLDING = frozenset("html body main article".split())
 NAMED = re.compile(
     r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
     r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
-    r"subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|share|social|related|comments?|"
+    r"subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|share|social|related|comments?|comment-?list|"
     r"disqus|respond|replies|complementary|contentinfo|search|login|pagination|pager)(?=$|[\s_-])", re.I)
+#: Names of a page's own header; those of an article's header say so.
+HEADER = re.compile(r"(?:^|\s)(?:site-|top-)?header(?=$|\s)", re.I)
+#: Elements of which an id names the subject, as in a section on related work.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+#: Frequent function words of English, German, French and Spanish.
+FUNCTION_WORDS = frozenset(
+    "the of and to in is that it was for with as on are be this der die und das ist nicht ein eine zu den mit von für "
+    "le la les des et est une dans que pour pas sur el los las una en por con no se".split())
 #: Elements inside a line of text; every other one starts a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math semantics mrow mi mn mo ms mtext mspace msub msup msubsup mfrac msqrt mroot mover munder "
+                   "munderover mtable mtr mtd mstyle mpadded".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Share of link text above which a block is a list of links, and characters of a block that can stand alone.
 LINKS_HIGH, LENGTH_LOW = 0.5, 70
+#: Characters of a shorter block that is text if it has at least this share of function words.
+SENTENCE_LOW, DENSITY_HIGH = 45, 0.3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|[^<]+|<", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 
 
@@ -55,7 +69,7 @@ class Block(NamedTuple):
     text: str
     link_chars: int
     in_article: bool
-    around: bool
+    around: frozenset[int]                              # parts around the text that it is in
     bullets: int                                        # number of the bulleted list it is in, or 0
 
 
@@ -67,15 +81,18 @@ def blocks(html: str) -> list[Block]:
     unread: list[str] = []                              # such a part and the inline elements open in it
     depth = 0                                           # of the stack where that part began
     links = 0
-    stack: list[tuple[str, bool, bool, int]] = []       # element, and the three below as they were before it
-    article = around = False
+    stack: list[tuple[str, bool, frozenset[int], int]] = []       # element, and the three below as they were before it
+    article = False
+    around: frozenset[int] = frozenset()                # the elements open here that hide what is in them
+    hiding = 0
+    holders: list[tuple[bool, frozenset[int]]] = []     # main and article elements, and what hides them
     bullets = lists = 0
     linked = 0
     at = 0
 
     def close() -> None:
         nonlocal links
-        for held, beside in ((parts, around), (aside, True)):
+        for held, beside in ((parts, around), (aside, around | {0})):
             text = _SPACE.sub(" ", unescape("".join(held))).strip() if held else ""
             if text:
                 found.append(Block(text, links, article, beside, bullets))
@@ -127,19 +144,38 @@ def blocks(html: str) -> list[Block]:
                 if len(stack) < depth:
                     unread.clear()
             stack.append((name, article, around, bullets))
-            # A header inside an article is the article's own.
-            around = (around or (name in AROUND and not (name == "header" and article))
-                      or (name not in HOLDING and bool(NAMED.search(_named(token[3])))))
-            article = article or name in ("article", "main")
+            if name in ("article", "main") and not article:
+                holders.append((name == "main", around))
+                article = True
+            if _is_around(name, token[3], article):
+                hiding += 1
+                around |= {hiding}
             if name in ("ul", "ol"):
                 lists += 1
                 bullets = lists if name == "ul" else 0
     close()
-    return found
+    # Whatever contains the main element, or the only place that has an article, hides nothing.
+    holding = [hidden for is_main, hidden in holders if is_main] or [hidden for _, hidden in holders]
+    shown = min(holding, key=len, default=frozenset())
+    return [b._replace(around=b.around - shown) for b in found]
 
 
-def _named(attributes: str) -> str:
-    return " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m))) if "=" in attributes else ""
+def _named(attributes: str, titled: bool = False) -> str:
+    """Class, id and role of an element; without an id that names the subject of a ``titled`` one."""
+    if "=" not in attributes:
+        return ""
+    names = ((kind.lower(), a or b or c) for kind, a, b, c in _NAMES.findall(attributes))
+    return " ".join(value for kind, value in names if not (titled and kind == "id" and re.search(r"[\s_-]", value)))
+
+
+def _is_around(name: str, attributes: str, article: bool) -> bool:
+    """Whether an element is a part around the text; a header inside an article is the article's own."""
+    if name in AROUND:
+        return not (name == "header" and article)
+    if name in HOLDING:
+        return False
+    names = _named(attributes, name in TITLED)
+    return bool(names) and bool(NAMED.search(names) or (not article and HEADER.search(names)))
 
 
 def decide(block: Block, link_list: bool) -> bool | None:
@@ -150,7 +186,11 @@ def decide(block: Block, link_list: bool) -> bool | None:
         return True
     if block.link_chars > LINKS_HIGH * len(block.text):
         return False
-    return True if len(block.text) >= LENGTH_LOW else None
+    if len(block.text) >= LENGTH_LOW:
+        return True
+    words = block.text.lower().split()
+    common = sum(w in FUNCTION_WORDS for w in words)
+    return True if len(block.text) >= SENTENCE_LOW and common >= DENSITY_HIGH * len(words) else None
 
 
 def main_text(html: str) -> str:

@@ -172,3 +172,21 @@ def test_pipeline_on_odd_documents(spark, odd_dir):
     # The result alone gives the sequences: every piece brings the ids for its place.
     assert packed.count() > 0
     assert packed.where("ids is null or length(ids) <> 4 * length or crc32(ids) <> ids_crc32").count() == 0
+
+
+LONG = "This is the text of the page, and it is long enough to stand alone without any other hint at all."
+
+
+@pytest.mark.parametrize("page,expected", [
+    (f"<body><form id=f><nav>Menu of it</nav><main><p>{LONG}</p></main></form>", LONG),
+    (f"<div class='sidebar-right'><main><p>{LONG}</p></main><footer>{LONG}</footer></div>", LONG),
+    (f"<div class='related'><article>{LONG} Teaser.</article></div><article><p>{LONG}</p></article>", LONG),
+    (f"<article><h2 id='related-work'>Related work</h2><p>{LONG}</p><h2 id=social-history>A history</h2></article>", f"Related work\n\n{LONG}\n\nA history"),
+    (f"<article><p>{LONG} So <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p></article>", f"{LONG} So x=1."),
+    (f"<div id='header'><p>{LONG} Slogan.</p></div><div><p>{LONG}</p></div><ol class='commentlist'><li>{LONG} Said a reader.</ol>", LONG),
+    (f"<article><div class='entry-header'>Title</div><p>{LONG}</p></article>", f"Title\n\n{LONG}"),
+    ("<div>Home page</div><div>It was the end of the day and of the week for us.</div><ul><li><a href=x>Other</a></ul>", "Home page\n\nIt was the end of the day and of the week for us."),
+])
+def test_wrapped_and_named_parts(page, expected):
+    """Made-up pages whose markup is easily misread."""
+    assert html_text.main_text(page) == expected
