@@ -2,7 +2,7 @@
 
 import pytest
 
-from lumenstat.plans import comments, listings, regression
+from lumenstat.plans import comments, listings, regression, toxicity_reports
 
 from helpers import assert_same_rows, duck
 
@@ -40,6 +40,7 @@ CASES = [
     (comments.comment_length_moments, comments.COMMENT_LENGTH_MOMENTS_SQL),
     (comments.length_auc, comments.LENGTH_AUC_SQL),
     (comments.page_toxicity_rate, comments.PAGE_TOXICITY_RATE_SQL),
+    (toxicity_reports.term_label_association, toxicity_reports.TERM_LABEL_ASSOCIATION_SQL),
     (comments.comment_csv_roundtrip, comments.COMMENT_CSV_ROUNDTRIP_SQL),
 ]
 
