@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import functions as F
 
 from lumenstat.plans import price_model
@@ -106,3 +107,24 @@ def test_severity_follows_plain_steps(spark, corpus):
     got = {r.comment_id: r.severity for r in T.comment_severity(spark, f"{corpus}/s", steps=7).collect()}
     assert got == pytest.approx({r.comment_id: v @ w + b for r, v in zip(rows, x)}, rel=1e-9)
     assert {r.severity for r in T.comment_severity(spark, corpus, steps=1).collect()} == {None}
+
+
+def test_calibration_equals_plain_isotonic_fit(spark, corpus):
+    rows = T.toxicity_calibration(spark, corpus, f"{corpus}/curves").collect()
+    assert {r.target for r in rows} == {"toxic", "obscene", "threat", "identity_hate"}
+    for target in ("toxic", "obscene"):
+        own = sorted((r for r in rows if r.target == target), key=lambda r: r.probability)
+        groups = []                                                     # mean label, rows; pooled while they fall
+        for p in sorted({r.probability for r in own}):
+            labels = [r.positive for r in own if r.probability == p]
+            groups.append([sum(labels) / len(labels), len(labels)])
+            while len(groups) > 1 and groups[-2][0] >= groups[-1][0]:
+                (a, n), (b, m) = groups[-2:]
+                groups[-2:] = [[(a * n + b * m) / (n + m), n + m]]
+        assert [r.calibrated for r in own] == pytest.approx([v for v, n in groups for _ in range(n)], abs=1e-9)
+        errors = [sum((r[c] - r.positive) ** 2 for r in own) for c in ("calibrated", "probability")]
+        assert errors[0] <= errors[1]
+    assert all(r.probability is None and r.calibrated is None for r in rows if r.target == "threat")
+    curve = IsotonicRegressionModel.load(f"{corpus}/curves/toxic")
+    some = next(r for r in rows if r.target == "toxic")
+    assert curve.predict(some.probability) == pytest.approx(some.calibrated)
