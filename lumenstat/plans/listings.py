@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from lumenstat.functions.prices import is_valid_price, price_is_missing, price_value
 from lumenstat.operators.moments import grouped_moments, moments, pool_moments
-from lumenstat.session import work_dir
+from lumenstat.session import summary_dir, work_dir
 from lumenstat.sources import tables
 from lumenstat.sources.csv_files import read_positional
 from lumenstat.sources.sinks import write_summary, write_table
@@ -54,16 +54,16 @@ def price_stats(listings: DataFrame) -> DataFrame:
 
 
 def price_stats_job(spark: SparkSession, listings: DataFrame, output_dir: str) -> DataFrame:
-    """Compute the summary, write it to ``output_dir`` (replacing old output), return it."""
+    """Compute the summary, write it below ``output_dir`` as the newest one, return it."""
     summary = price_stats(listings)
-    write_summary(summary, output_dir)
-    return spark.read.schema(summary.schema).option("header", True).csv(output_dir)
+    written = write_summary(summary, output_dir)
+    return spark.read.schema(summary.schema).option("header", True).csv(written)
 
 
 def listing_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and population variance of valid prices, one summary row."""
     listings = tables.listings(spark, data_dir, ["price"])
-    return price_stats_job(spark, listings, work_dir(spark, "listing_price_stats"))
+    return price_stats_job(spark, listings, summary_dir(spark, "listing_price_stats"))
 
 
 LISTING_PRICE_STATS_SQL = """
@@ -80,7 +80,7 @@ def export_price_summary(spark: SparkSession, export_path: str, output_dir: str,
     The files are read as quote-aware CSV without a header (the header line is an
     ordinary record whose price field is the word ``price``, so it is skipped by
     the digit rule, as are records too short to have field 9).  The one-line
-    summary is written to ``output_dir``, replacing earlier output.
+    summary is written below ``output_dir`` and counts instead of earlier ones.
     """
     raw = read_positional(spark, export_path, columns=10)
     values = raw.select(price_value(F.col("_c9")).alias("value"))
@@ -90,8 +90,8 @@ def export_price_summary(spark: SparkSession, export_path: str, output_dir: str,
     if with_var:
         aggs.append(F.var_pop("value").alias("var_pop"))
     summary = values.agg(*aggs)
-    write_summary(summary, output_dir)
-    return spark.read.schema(summary.schema).option("header", True).csv(output_dir)
+    written = write_summary(summary, output_dir)
+    return spark.read.schema(summary.schema).option("header", True).csv(written)
 
 
 def price_mean_job(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:

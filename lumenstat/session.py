@@ -59,6 +59,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_base(spark)}/lumenstat/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def summary_dir(spark: SparkSession, job: str) -> str:
+    """The folder where every run of ``job`` leaves its summary."""
+    return f"{checkpoint_base(spark)}/lumenstat/{job}"
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the executors' caches for as long as the block runs."""

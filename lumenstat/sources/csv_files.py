@@ -84,13 +84,13 @@ def read_numbered(spark: SparkSession, path: str, columns: Sequence[str], store:
     return with_positions(store_numbered(parsed, store), parts=["file", "block"]).select("position", *columns)
 
 
-def write_text(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
+def write_text(df: DataFrame, path: str, header: bool = True,
                partition_by: list[str] | None = None) -> None:
     """Write ``df`` as CSV so that text reads back exactly (see module doc).
 
     Files hold at most ``FILE_RECORDS`` records, because one task reads a whole file.
     """
-    w = (df.write.mode(mode).option("maxRecordsPerFile", FILE_RECORDS)
+    w = (df.write.option("maxRecordsPerFile", FILE_RECORDS)
          .options(header=header, ignoreLeadingWhiteSpace=False,
                   ignoreTrailingWhiteSpace=False, **_QUOTING))
     if partition_by:

@@ -4,10 +4,10 @@ Sources are folders of Parquet files that grow as data arrives; a stream reads
 them oldest first, up to ``max_bytes`` per micro-batch.
 
 Sinks are written from ``foreachBatch``: every micro-batch goes to its own
-``batch_id=<n>`` partition with dynamic overwrite.  Structured Streaming replays
-an unfinished batch with the same id after a restart, so the replay replaces the
-partial output instead of adding to it, and the checkpoint makes sure no batch
-is skipped: no lost and no doubled rows.
+``batch_id=<n>/attempt=<m>`` partition.  Structured Streaming replays an unfinished
+batch with the same id after a restart; the replay is a new attempt, and readers take
+the last attempt of each batch.  The checkpoint makes sure no batch is skipped: no lost
+and no doubled rows.
 
 For aggregations in ``update`` mode each batch holds the new values of the keys
 it touched; :func:`current_rows` folds them into a snapshot with one row per key.
@@ -42,9 +42,9 @@ def file_stream(spark: SparkSession, source_dir: str, max_bytes: int = BATCH_BYT
 def batch_writer(sink_dir: str):
     """A ``foreachBatch`` function that stores each micro-batch idempotently."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id").parquet(sink_dir))
+        folder = f"{sink_dir}/batch_id={batch_id}"
+        attempt = len(hadoop_list_dirs(batch.sparkSession, folder))
+        batch.write.parquet(f"{folder}/attempt={attempt}")
     return write
 
 
@@ -82,7 +82,11 @@ def read_sink(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     full = f"{schema}, batch_id bigint"
     if not hadoop_path_exists(spark, sink_dir):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(sink_dir)
+    rows = spark.read.schema(f"{full}, attempt int").parquet(sink_dir)
+    # One row per replayed batch, so at most one per restart of the stream.
+    replayed = rows.where("attempt > 0").groupBy("batch_id").agg(F.max("attempt").alias("last"))
+    return (rows.join(F.broadcast(replayed), "batch_id", "left").where("last is null or attempt = last")
+            .select(*[c for c in rows.columns if c != "attempt"]))
 
 
 def current_rows(spark: SparkSession, sink_dir: str, schema: str,

@@ -76,6 +76,16 @@ def test_positional_csv_job(spark, scratch):
     assert len(again) == 1 and again[0].n == 5 and again[0].mean == 5.0
 
 
+def test_newest_complete_summary_counts(spark, scratch):
+    import os
+    from lumenstat.sources.sinks import newest_summary, write_summary
+    assert newest_summary(spark, f"{scratch}/s") is None
+    first, second = (write_summary(spark.range(n), f"{scratch}/s") for n in (1, 2))
+    os.mkdir(f"{scratch}/s/run-000000003-stopped")
+    assert newest_summary(spark, f"{scratch}/s") == second
+    assert spark.read.option("header", True).csv(first).count() == 1
+
+
 def test_missing_audit_rules(spark):
     df = spark.createDataFrame([("", 1.0, None), (" ", float("nan"), 3), (None, None, 4)],
                                "s string, d double, i int")

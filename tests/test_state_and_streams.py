@@ -149,7 +149,7 @@ def test_unfinished_commit_is_ignored(spark, scratch):
     os.remove(f"{root}/commits/version=2/_SUCCESS")
     assert table.latest_version() == 1
     table.merge(df)
-    assert table.latest_version() == 2
+    assert table.latest_version() == 3
     assert rows_of(table.merged_files().collect()) == [("f1",), ("f2",), ("f3",)]
 
 
@@ -187,3 +187,11 @@ def test_sink_snapshot_holds_one_row_per_key(spark, scratch):
     assert len(folders) == 3 and spark.read.parquet(f"{sink}-current/{folders[1]}").count() == 3
     assert rows_of(current_rows(spark, sink, schema, ["page_id"]).collect()) == expected
     assert sorted(os.listdir(f"{sink}-current")) == folders
+
+
+def test_replayed_batch_replaces_its_rows(spark, scratch):
+    from lumenstat.streaming.sinks import batch_writer, read_sink
+    write = batch_writer(f"{scratch}/sink")
+    for batch, values in [(0, [1, 2]), (1, [3]), (1, [3, 4]), (2, [5])]:
+        write(spark.createDataFrame([(v,) for v in values], "v bigint"), batch)
+    assert rows_of(read_sink(spark, f"{scratch}/sink", "v bigint").collect()) == [(1, 0), (2, 0), (3, 1), (4, 1), (5, 2)]
