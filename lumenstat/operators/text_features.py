@@ -10,7 +10,7 @@ with a positive count.
 from __future__ import annotations
 
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenstat.functions.vectors import vector_entries
@@ -33,6 +33,16 @@ def term_counts(df: DataFrame, num_features: int, tokens_col: str = "filtered",
     return hashing_tf(num_features, tokens_col, output_col).transform(df)
 
 
+def _positive(counts_col: str, values_col: str | None, value_name: str) -> Column:
+    """Array of ``(bucket, value)`` for the buckets whose count is positive."""
+    buckets, counts = vector_entries(counts_col)
+    # Weighting keeps the stored buckets of a count vector and their order.
+    values = counts if values_col is None else vector_entries(values_col)[1]
+    stored = F.arrays_zip(buckets.alias("bucket"), counts.alias("n"), values.alias("value"))
+    return F.transform(F.filter(stored, lambda e: e["n"] > 0),
+                       lambda e: F.struct(e["bucket"].cast("int").alias("bucket"), e["value"].alias(value_name)))
+
+
 def nonzero_entries(df: DataFrame, keys: list[str], counts_col: str,
                     values_col: str | None = None, value_name: str = "count") -> DataFrame:
     """Long form ``(keys..., bucket, value)`` for every bucket whose count is positive.
@@ -40,17 +50,19 @@ def nonzero_entries(df: DataFrame, keys: list[str], counts_col: str,
     ``value`` is taken from ``values_col`` (for example the TF-IDF vector) when
     given, else from the counts themselves.
     """
-    idx, vals = vector_entries(counts_col)
-    cols = [*keys, F.arrays_zip(idx.alias("bucket"), vals.alias("__count")).alias("__e")]
-    if values_col is not None:
-        w_idx, w_vals = vector_entries(values_col)
-        cols.append(F.map_from_arrays(w_idx, w_vals).alias("__w"))
-    staged = df.select(*cols)
-    rest = ["__w"] if values_col is not None else []
-    exploded = staged.select(*keys, *rest, F.inline("__e")).where(F.col("__count") > 0)
-    value = (F.col("__count") if values_col is None
-             else F.element_at(F.col("__w"), F.col("bucket")))
-    return exploded.select(*keys, F.col("bucket").cast("int"), value.alias(value_name))
+    return df.select(*keys, F.inline(_positive(counts_col, values_col, value_name)))
+
+
+def distinct_entries(df: DataFrame, key: str, counts_col: str,
+                     values_col: str | None = None, value_name: str = "count") -> DataFrame:
+    """The different rows of :func:`nonzero_entries`, for keys that repeat a few times.
+
+    Rows meet by key before their entries are laid out, so one row per document is
+    shuffled and not one per entry.
+    """
+    entries = _positive(counts_col, values_col, value_name)
+    return (df.groupBy(key).agg(F.flatten(F.collect_set(entries)).alias("entries"))
+            .select(key, F.inline(F.array_distinct("entries"))))
 
 
 def bucket_document_frequency(counts: DataFrame, counts_col: str, num_features: int) -> DataFrame:

@@ -20,7 +20,7 @@ from lumenstat.functions.vectors import vector_entries
 from lumenstat.operators import classification as clf
 from lumenstat.operators.auc import binned_auc, exact_auc
 from lumenstat.operators.text_features import (bucket_document_frequency, idf,
-                                               nonzero_entries, term_counts)
+                                               distinct_entries, term_counts)
 from lumenstat.session import cached, work_dir
 from lumenstat.sources import tables
 from lumenstat.sources.csv_files import read_with_header, write_text
@@ -89,7 +89,7 @@ def comment_term_counts(spark: SparkSession, data_dir: str,
                         num_features: int = NUM_FEATURES) -> DataFrame:
     """The set of ``(comment_id, bucket, count)`` with a positive count."""
     counts = _counts(spark, data_dir, num_features)
-    return nonzero_entries(counts, ["comment_id"], "raw_features").distinct()
+    return distinct_entries(counts, "comment_id", "raw_features")
 
 
 def bucket_idf(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -102,8 +102,7 @@ def comment_tfidf(spark: SparkSession, data_dir: str, num_features: int = NUM_FE
     """The set of ``(comment_id, bucket, weight)``, weight = count * idf, for positive counts."""
     counts = _counts(spark, data_dir, num_features)
     weighted = idf("raw_features", "features").fit(counts).transform(counts)
-    return nonzero_entries(weighted, ["comment_id"], "raw_features", "features",
-                           value_name="weight").distinct()
+    return distinct_entries(weighted, "comment_id", "raw_features", "features", value_name="weight")
 
 
 def bucket_terms(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lumenstat.functions.prices import is_valid_price, price_value
 from lumenstat.operators.asof import asof_join
+from lumenstat.operators.bootstrap import mean_intervals
 from lumenstat.operators.column_types import column_types, schema_of
 from lumenstat.operators.state_tables import FileSummaryTable
 from lumenstat.plans.listings import LISTING_PRICE_CHANGES_SQL, listing_price_changes, normalized_area
@@ -112,6 +113,17 @@ GROUP BY area
 """
 
 
+def price_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per area with its 95 % confidence interval, to tell real differences from noise.
+
+    Prices of one listing are alike, so each listing counts once, with its newest line.
+    """
+    newest = (tables.listings(spark, data_dir, ["listing_id", "neighbourhood_group", "price", "scraped_at", *LINE])
+              .groupBy("listing_id").agg(F.max_by(F.struct("neighbourhood_group", "price"), F.struct("scraped_at", *LINE)).alias("l")))
+    return mean_intervals(newest.select(normalized_area("l.neighbourhood_group").alias("area"), price_value("l.price").alias("price")),
+                          "area", "price")
+
+
 def export_types_job(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
     """Find the type of each export field, and store the files' records under those types."""
     raw = read_with_header(spark, export_path)
