@@ -111,3 +111,29 @@ def test_unlabelled_scoring_covers_unlabelled_rows(spark, odd_dir):
     for t in C.LABELS:
         r = out.agg(F.min(f"p_{t}").alias("lo"), F.max(f"p_{t}").alias("hi")).first()
         assert 0.0 <= r.lo <= r.hi <= 1.0
+
+
+def test_corpus_job_writes_one_metrics_file_per_label(spark, small_dir, scratch):
+    import glob
+    from lumenstat.sources import tables
+    from lumenstat.sources.csv_files import write_text
+    write_text(tables.comments(spark, small_dir), f"{scratch}/corpus")
+    found = C.toxicity_sweep_job(spark, f"{scratch}/corpus", f"{scratch}/metrics").collect()
+    assert {(r.target, r.num_features) for r in found} == {(t, g) for t in C.LABELS for g in clf.GRID}
+    assert all(len(glob.glob(f"{scratch}/metrics/target={t}/*.csv")) == 1 for t in C.LABELS)
+    wide = {r.target: r for r in C.read_metrics(spark, f"{scratch}/metrics").collect()}
+    assert all(wide[r.target][f"auc_{r.num_features}"] == r.auc for r in found)
+
+
+def test_saved_best_models_load_and_score(spark, small_dir, scratch):
+    from pyspark.ml import PipelineModel
+    from lumenstat.sources import tables
+    best = {r.target: r for r in C.toxicity_best_model(spark, small_dir, f"{scratch}/models").collect()}
+    assert set(best) == set(C.LABELS)
+    models = {t: PipelineModel.load(f"{scratch}/models/{t}") for t in C.LABELS}
+    assert all(models[t].stages[0].getNumFeatures() == r.best_num_features for t, r in best.items())
+    scored = C.score_comments(models["toxic"], tables.comments(spark, small_dir), ["toxic"])
+    mean = {r.toxic: r.p for r in scored.groupBy("toxic").agg(F.avg("probability").alias("p")).collect()}
+    labelled = tables.comments(spark, small_dir, ["toxic"]).where("toxic in ('0', '1')")
+    share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    assert mean["1"] > share > mean["0"]
