@@ -90,6 +90,24 @@ def test_prehashed_folds_give_the_same_auc(spark):
     assert plain.fold_metrics == hashed.fold_metrics
 
 
+def test_rows_with_a_fold_need_no_key(spark):
+    keyed = clf.labelled_rows(_corpus(spark), "obscene")
+    folded = keyed.withColumn("fold", key_fold("comment_id", clf.FOLDS, clf.SEED)).drop("comment_id")
+    found = [clf.cross_validate(rows, grid=[10]).fold_metrics for rows in (keyed, folded)]
+    assert found[0] == found[1]
+
+
+def test_held_out_auc_is_that_of_the_evaluator(spark):
+    rows = clf.with_hashed_counts(clf.labelled_rows(_corpus(spark), "obscene"), [10, 50])
+    # Fold 0 has positives only, fold 1 negatives only, fold 2 both and fold 3 no rows.
+    rows = rows.withColumn("fold", F.when(F.rand(3) < 0.5, 2).otherwise(1 - F.col("label").cast("int"))).cache()
+    fitted = {g: clf.fit_classifier(rows, g, hashed_col=clf.hashed_col_name(g)) for g in (10, 50)}
+    found = clf.held_out_auc({("x", k, g): fitted[g] for k in range(4) for g in fitted}, {"x": rows})
+    for (_, k, g), auc in found.items():
+        scored = fitted[g].transform(rows.where(F.col("fold") == k))
+        assert auc == pytest.approx(clf.auc_evaluator().evaluate(scored), rel=1e-9), (k, g)
+
+
 def test_best_model_agrees_with_sweep(spark):
     cleaned = _corpus(spark).select("comment_id", "filtered", *C.LABELS)
     table, results = C.sweep(spark, cleaned, labels=["toxic", "obscene"], grid=[10, 50],
