@@ -47,6 +47,21 @@ def pack_rows(df: DataFrame, features: str, label: str) -> DataFrame:
         pack, "rows long, bad long, width long, sizes binary, indices binary, values binary, labels binary")
 
 
+def add_up(sums: DataFrame, size: int, tasks: int) -> np.ndarray:
+    """Total of the packed sums of ``size`` numbers in the column ``sum``, which ``tasks`` partitions hold."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            for value in batch.column("sum"):
+                total += np.frombuffer(value.as_buffer())
+        yield pa.record_batch([pa.array([total.tobytes()])], ["sum"])
+
+    while tasks > SUMS_AT_ONCE:
+        tasks = -(-tasks // SUMS_AT_ONCE)
+        sums = sums.repartition(tasks).mapInArrow(add, "sum binary")
+    return sum((np.frombuffer(r["sum"]) for r in sums.collect()), np.zeros(size))
+
+
 def gradient_sum(blocks: DataFrame, weights: np.ndarray, intercept: float, tasks: int = 1) -> np.ndarray:
     """Sum over all rows of ``x * r``, and of ``r`` in the last place, with ``r = w.x + b - y``.
 
@@ -68,19 +83,8 @@ def gradient_sum(blocks: DataFrame, weights: np.ndarray, intercept: float, tasks
         if total is not None:
             yield pa.record_batch([pa.array([total.tobytes()])], ["sum"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(weights) + 1)
-        for batch in batches:
-            for value in batch.column("sum"):
-                total += np.frombuffer(value.as_buffer())
-        yield pa.record_batch([pa.array([total.tobytes()])], ["sum"])
-
-    sums = blocks.mapInArrow(step, "sum binary")
-    while tasks > SUMS_AT_ONCE:
-        tasks = -(-tasks // SUMS_AT_ONCE)
-        sums = sums.repartition(tasks).mapInArrow(add, "sum binary")
     try:
-        return sum((np.frombuffer(r["sum"]) for r in sums.collect()), np.zeros(len(weights) + 1))
+        return add_up(blocks.mapInArrow(step, "sum binary"), len(weights) + 1, tasks)
     finally:
         shared.unpersist()
 

@@ -155,3 +155,21 @@ def test_saved_best_models_load_and_score(spark, small_dir, scratch):
     labelled = tables.comments(spark, small_dir, ["toxic"]).where("toxic in ('0', '1')")
     share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     assert mean["1"] > share > mean["0"]
+
+
+def test_more_labels_take_no_more_passes(spark):
+    # Both labels are equal, so their models take the same steps.
+    rows = _corpus(spark).withColumn("threat", F.col("obscene")).select("comment_id", "filtered", *C.LABELS).cache()
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for labels in (["obscene"], ["obscene", "threat"]):
+        before = set(tracker.getJobIdsForGroup(None))
+        table, _ = C.sweep(spark, rows, labels=labels, grid=[10])
+        jobs.append(len(set(tracker.getJobIdsForGroup(None)) - before))
+    assert jobs[1] <= jobs[0] + 5
+    assert len({r.auc for r in table.collect()}) == 1
+
+
+def test_labels_without_both_classes_get_the_evaluators_bounds(spark):
+    rows = _corpus(spark).withColumn("insult", F.lit("1")).withColumn("threat", F.lit(None).cast("string"))
+    table, _ = C.sweep(spark, rows.select("comment_id", "filtered", *C.LABELS), labels=["identity_hate", "insult", "threat"], grid=[10])
+    assert {r.target: r.auc for r in table.collect()} == {"identity_hate": 0.0, "insult": 1.0, "threat": 0.5}
