@@ -13,7 +13,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lumenstat.llm.common import Stage, text_chunks
 from lumenstat.sources.tables import read_table
@@ -32,18 +34,30 @@ CAPACITY, GROUP_PIECES = 2048, 50_000
 GROUP_PIECES_WITH_IDS = 10_000
 
 #: Distinct pre-tokens from which a table sorts out those it has not met for long.
-TABLE_SIZE = 150_000
+TABLE_SIZE = 300_000
 
 #: Letters and digits of the characters up to U+024F.
 _LETTERS, _DIGITS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
 
 
+class Parts(dict[str, bytes]):
+    """Ids by pre-token; ``find`` gives those of a new one."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, part: str) -> bytes:
+        self[part] = ids = self.find(part)
+        return ids
+
+
 class TokenTable:
     """Ids of pre-tokens as little-endian unsigned 32-bit integers.
 
     The byte-level tokenizer splits texts by a published pattern and encodes each part by
-    itself, so a part that was seen before needs no encoding.  When the table is full, the
-    parts in use stay and the others go.
+    itself, so a part that was seen before needs no encoding, and a new one goes straight to
+    the tokenizer's model.  When the table is full, the parts in use stay and the others go.
     """
 
     #: The pattern for characters of which all are letters, digits, white space or other signs by ``_plain``.
@@ -54,26 +68,27 @@ class TokenTable:
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The model reads bytes as printable signs, one or more for each character.
+        signs = ByteLevel(add_prefix_space=False, use_regex=False)
+        plain = filter(self._plain.fullmatch, map(chr, range(ord("€") + 1)))
+        self.signs = {ord(c): signs.pre_tokenize_str(c)[0][0] for c in plain}
+        self.model = self.tokenizer.model
+        self.recent, self.older = Parts(self._part_ids), {}
+
+    def _part_ids(self, part: str) -> bytes:
+        return self.older.get(part) or array("I", [t.id for t in self.model.tokenize(part.translate(self.signs))]).tobytes()
+
+    def _text_ids(self, text: str) -> bytes:
+        if not self._plain.fullmatch(text) or any(s in text for s in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        ids = b"".join(map(self.recent.__getitem__, self._split.findall(text)))
+        if len(self.recent) > TABLE_SIZE:
+            self.recent, self.older = Parts(self._part_ids), self.recent
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The tokenizer's ids for each text."""
-        plain = [bool(self._plain.fullmatch(t)) and not any(s in t for s in self.special) for t in texts]
-        parts = [self._split.findall(t) for t, p in zip(texts, plain, strict=True) if p]
-        new = set().union(*parts) - self.recent.keys()
-        for part in new & self.older.keys():
-            self.recent[part] = self.older[part]
-        unseen = list(new - self.recent.keys())
-        self.recent.update(zip(unseen, self._ids(unseen), strict=True))
-        split = iter([b"".join(map(self.recent.__getitem__, p)) for p in parts])
-        whole = iter(self._ids([t for t, p in zip(texts, plain, strict=True) if not p]))
-        if len(self.recent) > TABLE_SIZE:
-            self.recent, self.older = {}, self.recent
-        return [next(split if p else whole) for p in plain]
+        return [self._text_ids(t) for t in texts]
 
 
 @lru_cache(maxsize=1)

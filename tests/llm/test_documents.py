@@ -154,6 +154,14 @@ def test_token_table_splits_like_the_tokenizer():
     assert table.encode(texts) == whole
 
 
+def test_new_parts_go_straight_to_the_model():
+    table = packing.TokenTable(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "Straße, 12 naïve  words’ ends\n\n and ½ more"
+    whole = np.array(table.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    table.tokenizer = None                                   # splitting each part again takes most of the time
+    assert table.encode([text, text]) == [whole, whole]
+
+
 def test_full_token_table_keeps_parts_in_use(monkeypatch, text):
     monkeypatch.setattr(packing, "TABLE_SIZE", 40)
     table = packing.TokenTable(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
